@@ -160,3 +160,69 @@ def page_body(body):
         return json.loads(body)
     except (TypeError, ValueError):
         return None
+
+
+NEXT = "@odata.nextLink"
+
+
+def chains(tables_dir: str):
+    """Follow every slice's links one hop at a time.
+
+    Returns {(source, feed, slice): (fetches, failed, [page rows on chain], complete)}.
+    """
+    pages = rows(tables_dir, "feed_pages")
+    by_slice = defaultdict(list)
+    for p in pages:
+        by_slice[(p["source"], p["feed"], p["slice"])].append(p)
+    out = {}
+    for key, ps in by_slice.items():
+        best = {}
+        for p in ps:
+            if p["status"] != 200:
+                continue
+            cur = best.get(p["request_url"])
+            if cur is None or (p["fetched_at"], p["page_id"]) > (cur["fetched_at"], cur["page_id"]):
+                best[p["request_url"]] = p
+        firsts = [p for p in ps if p["page_no"] == 1]
+        start = max(firsts, key=lambda p: (p["fetched_at"], p["page_id"]))["request_url"] if firsts else None
+        chain, seen, complete, url = [], set(), False, start
+        while url is not None and url in best and url not in seen:
+            seen.add(url)
+            page = best[url]
+            chain.append(page)
+            body = page_body(page["body"]) or {}
+            if NEXT not in body:
+                complete = True
+                break
+            url = body[NEXT]
+        failed = sum(1 for p in ps if p["status"] != 200)
+        out[key] = (len(ps), failed, chain, complete)
+    return out
+
+
+def page_values(page) -> list[dict]:
+    body = page_body(page["body"]) or {}
+    v = body.get("value")
+    return v if isinstance(v, list) else []
+
+
+def json_text(value, spark_type):
+    """A JSON field value as the text of its declared type (null for the wrong kind)."""
+    if value is None:
+        return None
+    if spark_type == "string":
+        return value if isinstance(value, str) else None
+    if spark_type == "boolean":
+        return ("True" if value else "False") if isinstance(value, bool) else None
+    if spark_type == "bigint":
+        return str(value) if isinstance(value, int) and not isinstance(value, bool) else None
+    if spark_type == "double":
+        if isinstance(value, bool) or not isinstance(value, (int, float)):
+            return None
+        return render(float(value), "double")
+    if spark_type == "date":
+        try:
+            return dt.date.fromisoformat(value).isoformat() if isinstance(value, str) else None
+        except ValueError:
+            return None
+    return None
