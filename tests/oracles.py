@@ -226,3 +226,45 @@ def json_text(value, spark_type):
         except ValueError:
             return None
     return None
+
+
+def parsed_files(tables_dir: str, keep=lambda path: True):
+    """{path: (header_cells, names, [(record_no, cells)])} for non-empty data records."""
+    out = {}
+    for path, recs in files(tables_dir).items():
+        if not keep(path):
+            continue
+        header = parse_record(recs[0][1]) if recs and recs[0][0] == 0 else []
+        data = [(no, parse_record(t)) for no, t in recs if no > 0 and t != ""]
+        out[path] = (header, dedupe(header), data)
+    return out
+
+
+def outside_rejects(path: str) -> bool:
+    return not folder(path).split("/")[-1].endswith("_rejects")
+
+
+def inferred(names, data):
+    out = {}
+    for i, n in enumerate(names):
+        vals = []
+        for _no, cells in data:
+            c = cells[i] if i < len(cells) else None
+            vals.append(None if c in NULL_TOKENS else c)
+        if not data:
+            out[n] = "string"
+            continue
+        present = [v for v in vals if v is not None]
+        ints = all(re.fullmatch(r"[+-]?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in present)
+        nums = all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", v) for v in present)
+        if len(present) == len(vals) and ints:
+            out[n] = "bigint"
+        elif not present:
+            out[n] = "double"
+        elif nums and (len(present) < len(vals) or any(re.search(r"[.eE]", v) for v in present)):
+            out[n] = "double"
+        elif len(present) == len(vals) and all(v in ("True", "False") for v in present):
+            out[n] = "boolean"
+        else:
+            out[n] = "string"
+    return out
