@@ -72,9 +72,10 @@ def base_name(name: Column) -> Column:
     return F.regexp_replace(name, r"\.[0-9]+$", "")
 
 
-def null_token(cell: Column) -> Column:
-    """Null when the cell is one of the missing-value tokens, else the cell."""
-    return F.when(cell.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(cell)
+def null_token(cell: Column, tokens: list[str] | None = None) -> Column:
+    """Null when the cell is one of the missing-value tokens (default: all 19), else the cell."""
+    return F.when(cell.isin(NULL_TOKENS if tokens is None else tokens), F.lit(None).cast("string")) \
+        .otherwise(cell)
 
 
 def is_null_token(cell: Column) -> Column:

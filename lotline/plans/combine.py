@@ -98,19 +98,20 @@ def category_cell(cells: Column, column: str = CATEGORY_COLUMN) -> Column:
     return F.try_element_at(cells, F.lit(column))
 
 
-def typed_text(cells: Column, field: Column, types: dict[str, str]) -> Column:
-    """A cell as its layout type's text: null tokens and absent names are null.
+def typed_text(cells: Column, field: Column, types: dict[str, str], tokens: list[str] | None = None) -> Column:
+    """A cell as its layout type's text: missing-value tokens and absent names are null.
 
     A repeated name (``City.1``) takes the type of its base name; names
-    outside the layout keep their exact text.
+    outside the layout keep their exact text.  ``tokens`` defaults to the 19
+    missing-value tokens.
     """
-    raw = null_token(F.try_element_at(cells, field))
+    raw = null_token(F.try_element_at(cells, field), tokens)
     return render_cell_by_type(raw, F.try_element_at(type_map_column(types), base_name(field)))
 
 
-def column_text(cells: Column, name: str, types: dict[str, str]) -> Column:
+def column_text(cells: Column, name: str, types: dict[str, str], tokens: list[str] | None = None) -> Column:
     """``typed_text`` for a name known when the plan is built (no per-row type lookup)."""
-    raw = null_token(F.try_element_at(cells, F.lit(name)))
+    raw = null_token(F.try_element_at(cells, F.lit(name)), tokens)
     base = name.rsplit(".", 1)[0] if name.rsplit(".", 1)[-1].isdigit() and "." in name else name
     return render_cell(raw, types.get(base, "string"))
 
@@ -132,6 +133,7 @@ def combine(
     out_dir: str | None = None,
     category: str = RESIDENTIAL,
     folder_filter: Column | None = None,
+    null_tokens: list[str] | None = None,
 ) -> CombineRun:
     """Stack, count, filter and write one dataset per board folder.
 
@@ -139,6 +141,8 @@ def combine(
     folder, file_path, record_no, field, value (typed text).  ``counts`` has
     folder, files, rows_before, rows_after.  The combined CSV of folder F is
     written to ``<out_dir>/folder=F`` with a header, replacing earlier output.
+    ``null_tokens`` are the cell texts read as missing (default: the 19
+    tokens); files this library wrote itself only need the empty cell.
     """
     out_dir = out_dir or run_folder(spark, f"combine-{dataset.name}")
     stacked, names = stack_by_name(records, dataset, folder_filter)
@@ -169,13 +173,14 @@ def combine(
         kept.join(names, "folder")
         .select("folder", "file_path", "record_no", "cells", F.explode("folder_names").alias("field"))
         .select("folder", "file_path", "record_no", "field",
-                typed_text(F.col("cells"), F.col("field"), types).alias("value"))
+                typed_text(F.col("cells"), F.col("field"), types, null_tokens).alias("value"))
     )
-    write_combined(kept, names, types, f"{out_dir}/combined_{dataset.name}_residential")
+    write_combined(kept, names, types, f"{out_dir}/combined_{dataset.name}_residential", null_tokens)
     return CombineRun(rows=long, counts=counts, combined_path=f"{out_dir}/combined_{dataset.name}_residential")
 
 
-def write_combined(kept: DataFrame, names: DataFrame, types: dict[str, str], path: str) -> None:
+def write_combined(kept: DataFrame, names: DataFrame, types: dict[str, str], path: str,
+                   null_tokens: list[str] | None = None) -> None:
     """Write each folder's kept rows as one CSV with its own header, no index column.
 
     The CSV of folder F lands in ``<path>/folder=F``; only the folders written
@@ -187,7 +192,7 @@ def write_combined(kept: DataFrame, names: DataFrame, types: dict[str, str], pat
         groups.setdefault(tuple(r["folder_names"]), []).append(r["folder"])
     for cols, folders in groups.items():
         wide = kept.where(F.col("folder").isin(folders)).select(
-            "folder", *[column_text(F.col("cells"), c, types).alias(c) for c in cols]
+            "folder", *[column_text(F.col("cells"), c, types, null_tokens).alias(c) for c in cols]
         )
         (
             wide.write.mode("overwrite")

@@ -116,3 +116,59 @@ def read_snapshots(spark: SparkSession, path: str, names: list[str] | None = Non
         .schema(schema)
         .csv(path)
     )
+
+
+_ROW_IN_PARTITION = (1 << 33) - 1
+
+
+def write_positioned(df: DataFrame, path: str, header: list[str], keys: list[str]) -> DataFrame:
+    """Write ``df``'s header columns as CSV and return where each row landed.
+
+    The frame is checkpointed first, so its partitions are fixed; each
+    partition is written as one file ``part-<n>`` in partition order, with no
+    repartitioning or sort in between.  The result maps ``(part, pos)``, the
+    file's partition number and the row's place in it, to the row's ``keys``,
+    so rows read back from the files can be matched to their source without
+    an index column in the file.
+    """
+    from lotline.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    staged = df.checkpoint(eager=True)
+    cols = [F.col(f"`{c}`") for c in staged.columns]
+    idx = {c: i for i, c in enumerate(staged.columns)}
+    (
+        staged.select(*[cols[idx[h]].alias(h) for h in header])
+        .write.mode("overwrite").options(**WRITE_OPTIONS).option("maxRecordsPerFile", 0)
+        .csv(path)
+    )
+    return staged.select(
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_PARTITION)).alias("pos"),
+        *keys,
+    )
+
+
+def part_of(file_name: Column) -> Column:
+    """The partition number in a Spark output file name ``part-00003-...``."""
+    return F.regexp_extract(file_name, r"part-([0-9]+)", 1).cast("int")
+
+
+def read_positioned(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
+    """Read CSV files written by ``write_positioned`` with ``part`` and ``pos`` columns.
+
+    A CSV with quoted line breaks is read one whole file per task, in file
+    order, so a row's place in its file is its id minus the file's first id.
+    """
+    from lotline.session import checkpoint_root
+
+    checkpoint_root(spark)
+    raw = read_snapshots(spark, path, names)
+    with_id = raw.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_id")
+    ).checkpoint(eager=True)
+    first = with_id.groupBy("_file").agg(F.min("_id").alias("_first"))
+    return with_id.join(first, "_file").select(
+        part_of(F.col("_file")).alias("part"), (F.col("_id") - F.col("_first")).alias("pos"),
+        *[F.col(f"`{c}`") for c in raw.columns],
+    )

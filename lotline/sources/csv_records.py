@@ -197,10 +197,8 @@ def read_csv_files(spark: SparkSession, root: str, glob: str = "**/*.csv") -> Da
     ``file_path`` is relative to ``root``, e.g. ``b007/Sold202602.csv``.
     """
     raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", glob.startswith("**"))
-        .option("pathGlobFilter", glob.split("/")[-1])
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=glob.startswith("**"),
+                        pathGlobFilter=glob.split("/")[-1])
         .select(F.url_decode(F.col("_metadata.file_path")).alias("path"), F.col("value"))
     )
     record = r'((?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n])*+)(?:\r\n|\n|\r|$)'
