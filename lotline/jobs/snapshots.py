@@ -14,7 +14,7 @@ from lotline import tables
 from lotline.functions.text import base_name, null_token, parses_as
 from lotline.layouts import LISTING, SOLD, type_map_column
 from lotline.operators.profiles import cells_long, inferred_types, token_counts, widen
-from lotline.plans.combine import CATEGORY_COLUMN, LISTING_FILES, RESIDENTIAL, SOLD_FILES, stack_by_name
+from lotline.plans.combine import CATEGORY_COLUMN, LISTING_FILES, RESIDENTIAL, SOLD_FILES, aligned_pairs, stack_by_name
 from lotline.sources.csv_records import (
     cell_map,
     data_records,
@@ -72,7 +72,7 @@ def normalize_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record's cells in order, the missing-value tokens turned into null."""
     recs = _records(spark, tables_dir).where(outside_rejects(F.col("file_path")))
     return data_records(recs).select(
-        "file_path", "record_no", F.transform("cells", null_token).alias("cells"))
+        "file_path", "record_no", F.transform("cells", lambda c: null_token(c)).alias("cells"))
 
 
 def file_manifest(spark: SparkSession, tables_dir: str, pattern: str = "Sold*.csv") -> DataFrame:
@@ -92,8 +92,7 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     stacked, names = stack_by_name(tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS), SOLD_FILES)
     require_files(names, "no sold snapshot file to stack")
     return stacked.join(names, "folder").select(
-        "folder", "file_path", "record_no", F.explode("folder_names").alias("field"), "cells",
-    ).select("folder", "file_path", "record_no", "field", F.try_element_at("cells", F.col("field")).alias("cell"))
+        "folder", "file_path", "record_no", F.inline(aligned_pairs(F.col("folder_names"), F.col("cells"))))
 
 
 def source_order(spark: SparkSession, tables_dir: str, bucket_records: int = 1 << 20) -> DataFrame:
@@ -209,10 +208,10 @@ def duplicate_rows_across_files(spark: SparkSession, tables_dir: str) -> DataFra
     file however many copies it holds.
     """
     stacked, names = stack_by_name(tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS), SOLD_FILES)
+    key_at = F.array_position(F.col("folder_names"), F.lit("ListingKey")).cast("int")
     aligned = stacked.join(names, "folder").select(
-        "folder", "file_path",
-        F.transform("folder_names", lambda n: F.try_element_at(F.col("cells"), n)).alias("row"),
-        F.try_element_at("cells", F.lit("ListingKey")).alias("ListingKey"),
+        "folder", "file_path", F.col("cells").alias("row"),
+        F.when(key_at > 0, F.try_element_at(F.col("cells"), key_at)).alias("ListingKey"),
     )
     keyed = aligned.select("folder", "file_path", "ListingKey",
                            F.sha2(F.to_json(F.col("row")), 256).alias("digest"))
@@ -236,7 +235,8 @@ def filter_audit_by_file(spark: SparkSession, tables_dir: str, category: str = R
     headers = file_headers(recs).where(
         is_board_folder(F.col("folder")) & _dataset_files() & ~F.col("file_path").contains("_filled"))
     data = with_header(data_records(recs), headers.select("file_path", "names"))
-    keep = F.try_element_at(cell_map(F.col("names"), F.col("cells")), F.lit(CATEGORY_COLUMN)) == F.lit(category)
+    cat = F.array_position(F.col("names"), F.lit(CATEGORY_COLUMN)).cast("int")
+    keep = F.when(cat > 0, F.try_element_at(F.col("cells"), cat)) == F.lit(category)
     counts = data.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows_before"),
                                            F.count_if(keep).alias("rows_after"))
     return headers.select("file_path").join(counts, "file_path", "left").select(

@@ -66,13 +66,21 @@ def stack_by_name(
     folder_filter: Column | None = None,
     exclude_marker: str | None = "_filled",
     check_case: bool = True,
+    category_column: str = CATEGORY_COLUMN,
+    aligned: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Stack a dataset's files by header name.
 
-    Returns ``(stacked, names)``: one row per data record with ``folder``,
-    ``file_path``, ``record_no`` and ``cells`` (a map from the file's header
-    names to raw cell text), and one row per folder with ``folder_names``,
-    every name of its files in first-seen order.
+    Returns ``(stacked, names)``.  ``names`` has one row per folder with
+    ``folder_names``, every name of its files in first-seen order; it is plan
+    metadata (a few hundred names per folder) and is collected once.
+    ``stacked`` has one row per data record: ``folder``, ``file_path``,
+    ``record_no``, ``category`` (the raw text of its first
+    ``category_column`` cell) and ``cells``.  With ``aligned`` the cells are
+    an array aligned with the folder's names (null where the record's file
+    lacks a name): each file's name positions are computed once per file, so
+    a record is re-ordered by array index, never by searching names.
+    Otherwise ``cells`` maps the file's own header names to cells.
     """
     recs = distinct_records(records)
     folder_filter = is_board_folder(F.col("folder")) if folder_filter is None else folder_filter
@@ -86,32 +94,64 @@ def stack_by_name(
             ).otherwise(F.col("names")),
         )
     headers = headers.select("file_path", "folder", "names")
-    joined = fail_on_long_records(with_header(data_records(recs), headers))
-    stacked = joined.select(
-        "folder", "file_path", "record_no", cell_map(F.col("names"), F.col("cells")).alias("cells")
-    )
-    return stacked, folder_names(headers)
+    spark = records.sparkSession
+    names = spark.createDataFrame(folder_names(headers).collect(), "folder string, folder_names array<string>")
+    cat = F.array_position(F.col("names"), F.lit(category_column))
+    if aligned:
+        files = headers.join(names, "folder").select(
+            "file_path", "folder", "names", cat.alias("cat"),
+            F.transform("folder_names", lambda n: F.array_position(F.col("names"), n)).alias("idx"))
+    else:
+        files = headers.select("file_path", "folder", "names", cat.alias("cat"))
+    joined = fail_on_long_records(with_header(data_records(recs), files))
+    category = F.when(F.col("cat") > 0, F.try_element_at(F.col("cells"), F.col("cat").cast("int")))
+    if aligned:
+        cells = F.transform("idx", lambda i: F.when(i > 0, F.try_element_at(F.col("cells"), i.cast("int"))))
+    else:
+        cells = cell_map(F.col("names"), F.col("cells"))
+    stacked = joined.select("folder", "file_path", "record_no", category.alias("category"), cells.alias("cells"))
+    return stacked, names
 
 
 def category_cell(cells: Column, column: str = CATEGORY_COLUMN) -> Column:
-    """The raw text of a record's first ``column`` cell (null when the file lacks it)."""
+    """The raw text of a record's first ``column`` cell in a name -> cell map (null when absent)."""
     return F.try_element_at(cells, F.lit(column))
 
 
+def aligned_pairs(names: Column, cells: Column) -> Column:
+    """``(field, cell)`` pairs of an aligned record, ready to ``inline``."""
+    return F.arrays_zip(names.alias("field"), cells.alias("cell"))
+
+
 def typed_text(cells: Column, field: Column, types: dict[str, str], tokens: list[str] | None = None) -> Column:
+    """A record's cell under ``field`` as its layout type's text (see ``typed_cell``)."""
+    return typed_cell(F.try_element_at(cells, field), field, types, tokens)
+
+
+def typed_cell(cell: Column, field: Column, types: dict[str, str], tokens: list[str] | None = None) -> Column:
     """A cell as its layout type's text: missing-value tokens and absent names are null.
 
     A repeated name (``City.1``) takes the type of its base name; names
     outside the layout keep their exact text.  ``tokens`` defaults to the 19
     missing-value tokens.
     """
-    raw = null_token(F.try_element_at(cells, field), tokens)
+    raw = null_token(cell, tokens)
     return render_cell_by_type(raw, F.try_element_at(type_map_column(types), base_name(field)))
 
 
-def column_text(cells: Column, name: str, types: dict[str, str], tokens: list[str] | None = None) -> Column:
-    """``typed_text`` for a name known when the plan is built (no per-row type lookup)."""
-    raw = null_token(F.try_element_at(cells, F.lit(name)), tokens)
+def cells_by_names(cells: Column, names: Column) -> Column:
+    """``(field, cell)`` pairs of a record for a list of names, ready to ``inline``.
+
+    The lookups happen before the rows are multiplied, so each output row
+    carries one cell, not the record's whole map.
+    """
+    return F.arrays_zip(names.alias("field"),
+                        F.transform(names, lambda n: F.try_element_at(cells, n)).alias("cell"))
+
+
+def column_text(cell: Column, name: str, types: dict[str, str], tokens: list[str] | None = None) -> Column:
+    """``typed_cell`` for a name known when the plan is built (no per-row type lookup)."""
+    raw = null_token(cell, tokens)
     base = name.rsplit(".", 1)[0] if name.rsplit(".", 1)[-1].isdigit() and "." in name else name
     return render_cell(raw, types.get(base, "string"))
 
@@ -146,14 +186,12 @@ def combine(
     """
     out_dir = out_dir or run_folder(spark, f"combine-{dataset.name}")
     stacked, names = stack_by_name(records, dataset, folder_filter)
-    # One row per folder with its name list: plan metadata, collected once.
     name_rows = names.collect()
     if not name_rows:
         raise FileNotFoundError(f"no file matches {dataset.pattern!r}")
-    names = spark.createDataFrame(name_rows, "folder string, folder_names array<string>")
     folders = [r["folder"] for r in name_rows]
 
-    keep = category_cell(F.col("cells")) == F.lit(category)
+    keep = F.col("category") == F.lit(category)
     metrics = [F.count(F.lit(1)).alias("rows_before"), F.count_if(keep).alias("rows_after")]
     for i, f in enumerate(folders):
         metrics += [
@@ -162,7 +200,7 @@ def combine(
         ]
     obs = Observation(f"combine_{dataset.name}")
     kept_path = f"{out_dir}/_kept"
-    stacked.observe(obs, *metrics).where(keep).write.mode("overwrite").parquet(kept_path)
+    stacked.observe(obs, *metrics).where(keep).drop("category").write.mode("overwrite").parquet(kept_path)
     got = obs.get
     counts_rows = [(f, int(got[f"before_{i}"]), int(got[f"after_{i}"])) for i, f in enumerate(folders)]
     counts = spark.createDataFrame(counts_rows, "folder string, rows_before bigint, rows_after bigint")
@@ -171,15 +209,15 @@ def combine(
     types = layouts.types(dataset.layout)
     long = (
         kept.join(names, "folder")
-        .select("folder", "file_path", "record_no", "cells", F.explode("folder_names").alias("field"))
+        .select("folder", "file_path", "record_no", F.inline(aligned_pairs(F.col("folder_names"), F.col("cells"))))
         .select("folder", "file_path", "record_no", "field",
-                typed_text(F.col("cells"), F.col("field"), types, null_tokens).alias("value"))
+                typed_cell(F.col("cell"), F.col("field"), types, null_tokens).alias("value"))
     )
-    write_combined(kept, names, types, f"{out_dir}/combined_{dataset.name}_residential", null_tokens)
+    write_combined(kept, name_rows, types, f"{out_dir}/combined_{dataset.name}_residential", null_tokens)
     return CombineRun(rows=long, counts=counts, combined_path=f"{out_dir}/combined_{dataset.name}_residential")
 
 
-def write_combined(kept: DataFrame, names: DataFrame, types: dict[str, str], path: str,
+def write_combined(kept: DataFrame, name_rows: list, types: dict[str, str], path: str,
                    null_tokens: list[str] | None = None) -> None:
     """Write each folder's kept rows as one CSV with its own header, no index column.
 
@@ -188,11 +226,12 @@ def write_combined(kept: DataFrame, names: DataFrame, types: dict[str, str], pat
     name lists are plan metadata (a few hundred names per folder).
     """
     groups: dict[tuple[str, ...], list[str]] = {}
-    for r in names.collect():
+    for r in name_rows:
         groups.setdefault(tuple(r["folder_names"]), []).append(r["folder"])
     for cols, folders in groups.items():
         wide = kept.where(F.col("folder").isin(folders)).select(
-            "folder", *[column_text(F.col("cells"), c, types, null_tokens).alias(c) for c in cols]
+            "folder", *[column_text(F.element_at(F.col("cells"), i + 1), c, types, null_tokens).alias(c)
+                        for i, c in enumerate(cols)]
         )
         (
             wide.write.mode("overwrite")
@@ -213,8 +252,11 @@ def run_counts(records: DataFrame, dataset: Dataset, category: str = RESIDENTIAL
     folder_filter = is_board_folder(F.col("folder")) if folder_filter is None else folder_filter
     headers = select_files(file_headers(recs), dataset.pattern, "_filled", folder_filter)
     files = headers.groupBy("folder").agg(F.count(F.lit(1)).alias("files"))
-    data = with_header(data_records(recs), headers.select("file_path", "folder", "names")).select(
-        "folder", (category_cell(cell_map(F.col("names"), F.col("cells"))) == F.lit(category)).alias("keep")
+    cat = F.array_position(F.col("names"), F.lit(CATEGORY_COLUMN))
+    data = with_header(data_records(recs), headers.select("file_path", "folder", cat.alias("cat"))).select(
+        "folder",
+        (F.when(F.col("cat") > 0, F.try_element_at(F.col("cells"), F.col("cat").cast("int"))) == F.lit(category))
+        .alias("keep"),
     )
     rows = data.groupBy("folder").agg(
         F.count(F.lit(1)).alias("rows_before"), F.count_if("keep").alias("rows_after")

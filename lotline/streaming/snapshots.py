@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotline.layouts import Layouts
-from lotline.plans.combine import RESIDENTIAL, Dataset, category_cell, stack_by_name, typed_text
+from lotline.plans.combine import RESIDENTIAL, Dataset, cells_by_names, stack_by_name, typed_cell
 from lotline.sources.csv_records import distinct_records, file_headers, folder_names, is_board_folder, select_files
 from lotline.streaming.feed import StreamOutput, _batch_path
 
@@ -27,11 +27,11 @@ def combine_stream(records: DataFrame, dataset: Dataset, out: StreamOutput,
     """Stack arriving files by name, keep category rows, keep running counts."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stacked, _ = stack_by_name(batch, dataset)
-        keep = category_cell(F.col("cells")) == F.lit(category)
+        stacked, _ = stack_by_name(batch, dataset, aligned=False)
+        keep = F.col("category") == F.lit(category)
         marked = stacked.withColumn("kept", keep).persist()
         try:
-            marked.where("kept").drop("kept").write.mode("overwrite").parquet(_batch_path(out, "kept", batch_id))
+            marked.where("kept").drop("kept", "category").write.mode("overwrite").parquet(_batch_path(out, "kept", batch_id))
             marked.groupBy("folder").agg(
                 F.count(F.lit(1)).alias("rows_before"), F.count_if("kept").alias("rows_after")
             ).write.mode("overwrite").parquet(_batch_path(out, "counts", batch_id))
@@ -62,7 +62,7 @@ def combine_stream_result(spark: SparkSession, out: StreamOutput, layouts: Layou
     types = layouts.types(dataset.layout)
     return (
         kept.join(names, "folder")
-        .select("folder", "file_path", "record_no", "cells", F.explode("folder_names").alias("field"))
+        .select("folder", "file_path", "record_no", F.inline(cells_by_names(F.col("cells"), F.col("folder_names"))))
         .select("folder", "file_path", "record_no", "field",
-                typed_text(F.col("cells"), F.col("field"), types).alias("value"))
+                typed_cell(F.col("cell"), F.col("field"), types).alias("value"))
     )
