@@ -33,3 +33,37 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run's outputs below the checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/lotline-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: str) -> None:
+    """Make a Python package importable in the session's Python workers.
+
+    Code that runs in Python workers (a Python data source) must be
+    importable there.  A cluster normally has the package installed; when it
+    is not, the package is zipped once per session into a new folder and
+    added with ``addPyFile``.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    key = (spark.sparkContext.applicationId, package)
+    if key in _SHIPPED:
+        return
+    mod = importlib.import_module(package)
+    pkg_dir = os.path.dirname(os.path.abspath(mod.__file__))
+    parent = os.path.dirname(pkg_dir)
+    out = os.path.join(tempfile.mkdtemp(prefix="lotline-py-"), f"{package.replace('.', '_')}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for dp, _, files in os.walk(pkg_dir):
+            if "__pycache__" in dp:
+                continue
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dp, f)
+                    z.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)
