@@ -45,3 +45,14 @@ def combine_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def counts_of(df: DataFrame) -> DataFrame:
     return df.groupBy("folder").agg(F.countDistinct("file_path", "record_no").alias("rows"))
+
+
+def combine_sold_legacy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined residential sold file as per-file type inference renders it, per board folder.
+
+    Rows: folder, file_path, record_no, field, value (the cell text written).
+    """
+    from lotline.plans.legacy import legacy_combine
+
+    records = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
+    return legacy_combine(spark, records, SOLD_FILES, run_folder(spark, "legacy-sold"))

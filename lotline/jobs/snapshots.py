@@ -123,7 +123,7 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column, the type a whole-file reader would infer from all its cells."""
     f = outside_rejects(F.col("file_path")) & _dataset_files()
     headers, data = _parsed(spark, tables_dir, f)
-    return inferred_types(headers, data)
+    return inferred_types(headers, data).select("file_path", "column_name", "inferred_type")
 
 
 def union_widen_types(spark: SparkSession, tables_dir: str) -> DataFrame:

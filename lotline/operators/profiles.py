@@ -67,7 +67,8 @@ def inferred_types(headers: DataFrame, data: DataFrame) -> DataFrame:
     )
     columns = headers.select("file_path", F.explode("names").alias("column_name"))
     return columns.join(prof, ["file_path", "column_name"], "left").select(
-        "file_path", "column_name", t.alias("inferred_type"))
+        "file_path", "column_name", t.alias("inferred_type"),
+        F.coalesce("n", F.lit(0)).alias("cells"), F.coalesce("present", F.lit(0)).alias("present"))
 
 
 def widen(types: Column) -> Column:
