@@ -1,0 +1,13 @@
+"""Job functions: each takes (spark, tables_dir) and returns the job's rows."""
+
+from __future__ import annotations
+
+import os
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """The text of a reference SQL file in ``lotline/jobs/sql`` (standard SQL as DuckDB runs it)."""
+    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as f:
+        return f.read()
