@@ -43,10 +43,6 @@ def combine_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_counts(records, SOLD_FILES).unionByName(run_counts(records, LISTING_FILES))
 
 
-def counts_of(df: DataFrame) -> DataFrame:
-    return df.groupBy("folder").agg(F.countDistinct("file_path", "record_no").alias("rows"))
-
-
 def combine_sold_legacy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The combined residential sold file as per-file type inference renders it, per board folder.
 
