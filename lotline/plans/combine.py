@@ -31,6 +31,7 @@ from lotline.sources.csv_records import (
     fail_on_long_records,
     file_headers,
     folder_names,
+    glob_regex,
     is_board_folder,
     select_files,
     with_header,
@@ -84,16 +85,21 @@ def stack_by_name(
     """
     recs = distinct_records(records)
     folder_filter = is_board_folder(F.col("folder")) if folder_filter is None else folder_filter
-    headers = select_files(file_headers(recs), dataset.pattern, exclude_marker, folder_filter)
+    selected = F.col("file_name").rlike(glob_regex(dataset.pattern)) & folder_filter
+    if exclude_marker:
+        selected = selected & ~F.col("file_path").contains(exclude_marker)
+    headers = file_headers(recs)
     if check_case:
+        # The check names the selection itself, so it holds however the
+        # optimizer orders it against the filter below.
         headers = headers.withColumn(
             "names",
             F.when(
-                header_case_clash(F.col("header")),
+                selected & header_case_clash(F.col("header")),
                 F.raise_error(F.concat(F.lit("header names differ only by case in "), F.col("file_path"))),
             ).otherwise(F.col("names")),
         )
-    headers = headers.select("file_path", "folder", "names")
+    headers = headers.where(selected).select("file_path", "folder", "names")
     spark = records.sparkSession
     names = spark.createDataFrame(folder_names(headers).collect(), "folder string, folder_names array<string>")
     cat = F.array_position(F.col("names"), F.lit(category_column))
