@@ -7,7 +7,6 @@ Each function takes a Spark session and the folder holding the landed tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotline import tables
 from lotline.plans.combine import LISTING_FILES, SOLD_FILES, Dataset, combine, run_counts

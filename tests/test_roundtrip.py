@@ -1,7 +1,4 @@
 import datetime as dt
-import os
-
-import pytest
 
 from lotline.jobs import records as record_jobs
 from lotline.jobs import roundtrip as jobs
