@@ -181,16 +181,43 @@ def export_count(spark: SparkSession, tables_dir: str, first: str = "2025-01-01"
         "dataset", "period", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
-def late_record_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dataset and month: rows, rows received after the month ended, and the refresh flag."""
-    per = _dataset_months(_records(spark, tables_dir).select(
-        "ListingContractDate", "CloseDate", "MlsStatus", "received_at"))
+def late_report(records: DataFrame) -> DataFrame:
+    """Per dataset and month: rows, rows received after the month ended (UTC), and the refresh flag."""
+    per = _dataset_months(records.select("ListingContractDate", "CloseDate", "MlsStatus", "received_at"))
     late = F.col("received_at") >= next_month_instant_utc(F.col("d"))
     return per.groupBy("dataset", "period").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows")
     ).withColumn("needs_refresh", F.col("late_rows") > 0)
 
 
+def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = True) -> DataFrame:
+    """Months that received records after they ended, re-extracted and recombined.
+
+    Returns the report (dataset, period, rows, late_rows, needs_refresh).
+    With ``refresh``, every flagged month is extracted again from the
+    records and the combined residential files are rebuilt from the
+    refreshed snapshots.
+    """
+    from lotline.plans.combine import DATASETS, combine
+    from lotline.plans.extract import EXTRACTS
+    from lotline.plans.roundtrip import snapshot_folder
+
+    recs = _records(spark, tables_dir)
+    report = late_report(recs)
+    if not refresh:
+        return report
+    flagged = report.where("needs_refresh").select("dataset", "period").collect()
+    lay = tables.layouts(spark, tables_dir)
+    root = run_folder(spark, "late-refresh")
+    for name in sorted({r["dataset"] for r in flagged}):
+        periods = sorted(r["period"] for r in flagged if r["dataset"] == name)
+        first, last = (f"{p[:4]}-{p[4:]}" for p in (periods[0], periods[-1]))
+        extract(spark, recs, lay, EXTRACTS[name], first, last, f"{root}/{name}", only=periods)
+        files = snapshot_folder(spark, f"{root}/{name}", DATASETS[name], folder=name)
+        combine(spark, files, lay, DATASETS[name], out_dir=f"{root}/combined-{name}", null_tokens=[""])
+    return report
+
+
 def approx_distinct_listing_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per dataset and month: exact rows and a HyperLogLog++ estimate of distinct ListingKeys.
 

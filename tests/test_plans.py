@@ -20,7 +20,9 @@ def test_status_filter_is_pushed_to_the_scan(spark, small):
 
 
 def test_counts_read_only_the_columns_they_need(spark, small):
-    plan = plan_text(records.late_record_refresh(spark, small))
+    from lotline import tables
+
+    plan = plan_text(records.late_report(tables.table(spark, small, tables.PROPERTY_RECORDS)))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "received_at" in schema and "LotSizeDimensions" not in schema
 
