@@ -51,11 +51,10 @@ def file_name_of(path: Column) -> Column:
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (file_path, record_no); landed copies of a record count once.
 
-    Copies are equal in every column, so a plain ``distinct`` drops them: it
-    plans as a hash aggregate, partial on the map side, with no sort of the
-    record text (an ``any_value`` of the text would sort it).
+    The aggregate is partial on the map side, so copies are dropped before
+    the shuffle.
     """
-    return records.select("file_path", "record_no", "text").distinct()
+    return records.groupBy("file_path", "record_no").agg(F.any_value("text").alias("text"))
 
 
 def file_headers(records: DataFrame) -> DataFrame:
