@@ -11,7 +11,7 @@ their prefix and drop out as soon as shingles are counted.
    many documents have are known beforehand and need no dealing, so no task
    gathers the holders of a common shingle.
 3. The few classes that are left are joined on prefix shingles.  Each is first
-   compared with one pivot for each shingle; then only pairs that are still
+   compared with a few pivots for each shingle; then only pairs that are still
    in different components are, so a group of copies costs no more than its size.
    Length, place in the prefix and halves of the sets rule out pairs before
    the sets are intersected.
@@ -38,6 +38,8 @@ SIMILARITY_PERCENT = 80
 #: Shingles that this share of the documents have are ranked before the others are dealt out.
 COMMON_SHARE = 0.001
 SHINGLES_PER_PART = 1_000_000
+#: Holders of a shingle that all its other holders are compared with first.
+PIVOTS = 8
 _PLACES = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _BLOCKS = pa.schema(
@@ -322,9 +324,12 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         "shingle", F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("place").alias(f"place_{name}"),
         *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c == "component"],
     )
-    pivots = holders.groupBy("shingle").agg(F.min(F.struct("node", "n", "place")).alias("p")).select("shingle", "p.*")
+    # In each of several random orders of the classes, a shingle's first holder is a pivot.
+    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "n", "place")) for k in range(PIVOTS)]
+    pivots = holders.groupBy("shingle").agg(F.array(*firsts).alias("firsts")).select("shingle", F.explode("firsts").alias("p"))
+    pivots = pivots.select("shingle", "p.node", "p.n", "p.place").distinct()
     stars = side(holders, "a").join(side(pivots, "b"), "shingle").where("a <> b").where(_possible(percent))
-    tried = saved(stars.select("a", "b").distinct(), "pivot-pairs")
+    tried = saved(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pivot-pairs")
     links = saved(_verified(tried, classes, percent), "pivot-links")
 
     # What is left: pairs that share a shingle, in different components so far. All but the largest component of each
@@ -348,7 +353,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         .where(_possible(percent))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
-        .join(tried.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti")
+        .join(tried, ["a", "b"], "left_anti")
     )
     return links.union(_verified(rest, classes, percent))
 
