@@ -13,27 +13,27 @@ from lotline.plans.combine import LISTING_FILES, SOLD_FILES, Dataset, combine, r
 from lotline.session import run_folder
 
 
-def _combine(spark: SparkSession, tables_dir: str, dataset: Dataset) -> DataFrame:
+def _combine(spark: SparkSession, tables_dir: str, dataset: Dataset, out_dir: str | None) -> DataFrame:
     records = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
     run = combine(spark, records, tables.layouts(spark, tables_dir), dataset,
-                  out_dir=run_folder(spark, f"combine-{dataset.name}"))
+                  out_dir=out_dir or run_folder(spark, f"combine-{dataset.name}"))
     return run.rows
 
 
-def combine_sold_residential(spark: SparkSession, tables_dir: str) -> DataFrame:
+def combine_sold_residential(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per board folder: sold snapshots stacked by name, residential rows only.
 
     Rows: folder, file_path, record_no, field, value (typed cell text).
-    Writes one combined CSV per folder; counts before and after the filter
-    are reported by ``combine_run_report``.
+    Writes one combined CSV per folder below ``out_dir``, replacing earlier
+    ones, and the rows before and after the filter to its ``_counts``.
     """
-    return _combine(spark, tables_dir, SOLD_FILES)
+    return _combine(spark, tables_dir, SOLD_FILES, out_dir)
 
 
-def combine_listings_residential(spark: SparkSession, tables_dir: str) -> DataFrame:
+def combine_listings_residential(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per board folder: listings snapshots stacked by name, filtered on the
     first ``PropertyType`` column; the second is addressable as ``PropertyType.1``."""
-    return _combine(spark, tables_dir, LISTING_FILES)
+    return _combine(spark, tables_dir, LISTING_FILES, out_dir)
 
 
 def combine_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:

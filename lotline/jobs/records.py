@@ -107,32 +107,38 @@ def export_layout_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extracts
 
-def _extract(spark, tables_dir, spec: Extract, first: str, last: str) -> DataFrame:
-    run = extract(spark, _records(spark, tables_dir), tables.layouts(spark, tables_dir), spec,
-                  first, last, run_folder(spark, f"extract-{spec.name}"))
+def _extract(spark, tables_dir, spec: Extract, first: str, last: str, out_dir: str | None) -> DataFrame:
+    """Write the snapshots below ``out_dir`` and the exported rows of each month to its ``_counts``."""
+    out_dir = out_dir or run_folder(spark, f"extract-{spec.name}")
+    run = extract(spark, _records(spark, tables_dir), tables.layouts(spark, tables_dir), spec, first, last, out_dir)
+    run.counts.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/_counts")
     return run.rows
 
 
-def extract_new_listings(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def extract_new_listings(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+                         out_dir: str | None = None) -> DataFrame:
     """One month's new listings (any status and type), written as its listings snapshot."""
-    return _extract(spark, tables_dir, LISTINGS, month, month)
+    return _extract(spark, tables_dir, LISTINGS, month, month, out_dir)
 
 
-def extract_closed_sales(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def extract_closed_sales(spark: SparkSession, tables_dir: str, month: str = DEFAULT_MONTH,
+                         out_dir: str | None = None) -> DataFrame:
     """One month's closed sales (any type), written as its sold snapshot."""
-    return _extract(spark, tables_dir, SOLD_EXTRACT, month, month)
+    return _extract(spark, tables_dir, SOLD_EXTRACT, month, month, out_dir)
 
 
 def backfill_listing_months(spark: SparkSession, tables_dir: str,
-                            first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
+                            first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST,
+                            out_dir: str | None = None) -> DataFrame:
     """The listings extract for every month of a range in one job, empty months included."""
-    return _extract(spark, tables_dir, LISTINGS, first, last)
+    return _extract(spark, tables_dir, LISTINGS, first, last, out_dir)
 
 
 def backfill_sold_months(spark: SparkSession, tables_dir: str,
-                         first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
+                         first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST,
+                            out_dir: str | None = None) -> DataFrame:
     """The sold extract for every month of a range in one job, empty months included."""
-    return _extract(spark, tables_dir, SOLD_EXTRACT, first, last)
+    return _extract(spark, tables_dir, SOLD_EXTRACT, first, last, out_dir)
 
 
 def row_cap(spark: SparkSession, tables_dir: str, n: int = 1000, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -194,9 +200,9 @@ def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = Tr
     """Months that received records after they ended, re-extracted and recombined.
 
     Returns the report (dataset, period, rows, late_rows, needs_refresh).
-    With ``refresh``, every flagged month is extracted again from the
-    records and the combined residential files are rebuilt from the
-    refreshed snapshots.
+    With ``refresh``, the snapshots of every month are written from the
+    records, late ones included, and the combined residential files are
+    rebuilt from all of them; a dataset without a flagged month is left alone.
     """
     from lotline.plans.combine import DATASETS, combine
     from lotline.plans.extract import EXTRACTS
@@ -206,11 +212,11 @@ def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = Tr
     report = late_report(recs)
     if not refresh:
         return report
-    flagged = report.where("needs_refresh").select("dataset", "period").collect()
+    found = report.select("dataset", "period", "needs_refresh").collect()
     lay = tables.layouts(spark, tables_dir)
     root = run_folder(spark, "late-refresh")
-    for name in sorted({r["dataset"] for r in flagged}):
-        periods = sorted(r["period"] for r in flagged if r["dataset"] == name)
+    for name in sorted({r["dataset"] for r in found if r["needs_refresh"]}):
+        periods = sorted(r["period"] for r in found if r["dataset"] == name)
         first, last = (f"{p[:4]}-{p[4:]}" for p in (periods[0], periods[-1]))
         extract(spark, recs, lay, EXTRACTS[name], first, last, f"{root}/{name}", only=periods)
         files = snapshot_folder(spark, f"{root}/{name}", DATASETS[name], folder=name)

@@ -18,7 +18,6 @@ from lotline.plans.combine import CATEGORY_COLUMN, LISTING_FILES, RESIDENTIAL, S
 from lotline.sources.csv_records import (
     cell_map,
     data_records,
-    distinct_records,
     fail_on_long_records,
     file_headers,
     glob_regex,
@@ -32,7 +31,7 @@ from lotline.sources.csv_records import (
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS))
+    return tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
 
 
 def _parsed(spark, tables_dir, file_filter: Column | None = None, fail_long: bool = True):

@@ -17,20 +17,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.text import base_name, null_token, render_cell, render_cell_by_type
 from lotline.layouts import LISTING, SOLD, Layouts, type_map_column
 from lotline.session import run_folder
-from lotline.sinks.csv_snapshots import WRITE_OPTIONS
+from lotline.sinks.csv_snapshots import WRITE_OPTIONS, write_header_only
 from lotline.sources.csv_records import (
     cell_map,
     data_records,
-    distinct_records,
     fail_on_long_records,
+    FILLED_MARKER,
     file_headers,
+    file_name_of,
     folder_names,
+    folder_of,
     glob_regex,
     is_board_folder,
     select_files,
@@ -58,7 +60,7 @@ DATASETS = {d.name: d for d in (SOLD_FILES, LISTING_FILES)}
 def header_case_clash(header: Column) -> Column:
     """True when two distinct names of a header are equal after case folding."""
     distinct = F.array_distinct(header)
-    return F.size(F.array_distinct(F.transform(distinct, lambda x: F.lower(x)))) < F.size(distinct)
+    return F.size(F.array_distinct(F.transform(distinct, lambda x: F.lower(F.upper(x))))) < F.size(distinct)
 
 
 def stack_by_name(
@@ -73,8 +75,7 @@ def stack_by_name(
     """Stack a dataset's files by header name.
 
     Returns ``(stacked, names)``.  ``names`` has one row per folder with
-    ``folder_names``, every name of its files in first-seen order; it is plan
-    metadata (a few hundred names per folder) and is collected once.
+    ``folder_names``, every name of its files in first-seen order.
     ``stacked`` has one row per data record: ``folder``, ``file_path``,
     ``record_no``, ``category`` (the raw text of its first
     ``category_column`` cell) and ``cells``.  With ``aligned`` the cells are
@@ -83,12 +84,11 @@ def stack_by_name(
     a record is re-ordered by array index, never by searching names.
     Otherwise ``cells`` maps the file's own header names to cells.
     """
-    recs = distinct_records(records)
     folder_filter = is_board_folder(F.col("folder")) if folder_filter is None else folder_filter
     selected = F.col("file_name").rlike(glob_regex(dataset.pattern)) & folder_filter
     if exclude_marker:
         selected = selected & ~F.col("file_path").contains(exclude_marker)
-    headers = file_headers(recs)
+    headers = file_headers(records)
     if check_case:
         # The check names the selection itself, so it holds however the
         # optimizer orders it against the filter below.
@@ -99,9 +99,11 @@ def stack_by_name(
                 F.raise_error(F.concat(F.lit("header names differ only by case in "), F.col("file_path"))),
             ).otherwise(F.col("names")),
         )
-    headers = headers.where(selected).select("file_path", "folder", "names")
+    # One row per file and per folder, kept as tables: Spark then knows how small they are and picks the joins itself.
     spark = records.sparkSession
-    names = spark.createDataFrame(folder_names(headers).collect(), "folder string, folder_names array<string>")
+    metadata = run_folder(spark, "stack-headers")
+    headers = _stored(headers.where(selected).select("file_path", "folder", "names"), f"{metadata}/files")
+    names = _stored(folder_names(headers), f"{metadata}/folders")
     cat = F.array_position(F.col("names"), F.lit(category_column))
     if aligned:
         files = headers.join(names, "folder").select(
@@ -109,7 +111,7 @@ def stack_by_name(
             F.transform("folder_names", lambda n: F.array_position(F.col("names"), n)).alias("idx"))
     else:
         files = headers.select("file_path", "folder", "names", cat.alias("cat"))
-    joined = fail_on_long_records(with_header(data_records(recs), files))
+    joined = fail_on_long_records(with_header(data_records(records), files))
     category = F.when(F.col("cat") > 0, F.try_element_at(F.col("cells"), F.col("cat").cast("int")))
     if aligned:
         cells = F.transform("idx", lambda i: F.when(i > 0, F.try_element_at(F.col("cells"), i.cast("int"))))
@@ -119,9 +121,9 @@ def stack_by_name(
     return stacked, names
 
 
-def category_cell(cells: Column, column: str = CATEGORY_COLUMN) -> Column:
-    """The raw text of a record's first ``column`` cell in a name -> cell map (null when absent)."""
-    return F.try_element_at(cells, F.lit(column))
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def aligned_pairs(names: Column, cells: Column) -> Column:
@@ -129,11 +131,6 @@ def aligned_pairs(names: Column, cells: Column) -> Column:
     return F.arrays_zip(names.alias("field"), cells.alias("cell"))
 
 
-def typed_text(cells: Column, field: Column, types: dict[str, str], tokens: list[str] | None = None) -> Column:
-    """A record's cell under ``field`` as its layout type's text (see ``typed_cell``)."""
-    return typed_cell(F.try_element_at(cells, field), field, types, tokens)
-
-
 def typed_cell(cell: Column, field: Column, types: dict[str, str], tokens: list[str] | None = None) -> Column:
     """A cell as its layout type's text: missing-value tokens and absent names are null.
 
@@ -185,7 +182,7 @@ def combine(
 
     ``rows`` has one row per kept record and name of its folder's files:
     folder, file_path, record_no, field, value (typed text).  ``counts`` has
-    folder, files, rows_before, rows_after.  The combined CSV of folder F is
+    folder, rows_before, rows_after, and is also written to ``<out_dir>/_counts``.  The combined CSV of folder F is
     written to ``<out_dir>/folder=F`` with a header, replacing earlier output.
     ``null_tokens`` are the cell texts read as missing (default: the 19
     tokens); files this library wrote itself only need the empty cell.
@@ -195,23 +192,11 @@ def combine(
     name_rows = names.collect()
     if not name_rows:
         raise FileNotFoundError(f"no file matches {dataset.pattern!r}")
-    folders = [r["folder"] for r in name_rows]
-
     keep = F.col("category") == F.lit(category)
-    metrics = [F.count(F.lit(1)).alias("rows_before"), F.count_if(keep).alias("rows_after")]
-    for i, f in enumerate(folders):
-        metrics += [
-            F.count_if(F.col("folder") == f).alias(f"before_{i}"),
-            F.count_if((F.col("folder") == f) & keep).alias(f"after_{i}"),
-        ]
-    obs = Observation(f"combine_{dataset.name}")
     kept_path = f"{out_dir}/_kept"
-    stacked.observe(obs, *metrics).where(keep).drop("category").write.mode("overwrite").parquet(kept_path)
-    got = obs.get
-    counts_rows = [(f, int(got[f"before_{i}"]), int(got[f"after_{i}"])) for i, f in enumerate(folders)]
-    counts = spark.createDataFrame(counts_rows, "folder string, rows_before bigint, rows_after bigint")
-
+    stacked.where(keep).drop("category").write.mode("overwrite").parquet(kept_path)
     kept = spark.read.parquet(kept_path)
+    counts = _stored_over(_row_counts(records, names, dataset, kept), f"{out_dir}/_counts")
     types = layouts.types(dataset.layout)
     long = (
         kept.join(names, "folder")
@@ -219,17 +204,36 @@ def combine(
         .select("folder", "file_path", "record_no", "field",
                 typed_cell(F.col("cell"), F.col("field"), types, null_tokens).alias("value"))
     )
-    write_combined(kept, name_rows, types, f"{out_dir}/combined_{dataset.name}_residential", null_tokens)
+    filled = {r["folder"] for r in counts.where("rows_after > 0").collect()}
+    write_combined(kept, name_rows, types, f"{out_dir}/combined_{dataset.name}_residential", null_tokens, filled)
     return CombineRun(rows=long, counts=counts, combined_path=f"{out_dir}/combined_{dataset.name}_residential")
 
 
+def _stored_over(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _row_counts(records: DataFrame, names: DataFrame, dataset: Dataset, kept: DataFrame) -> DataFrame:
+    """Per folder of ``names``: data rows of the dataset's files, counted without parsing them, and kept rows."""
+    path = F.col("file_path")
+    rows = records.where((F.col("record_no") > 0) & (F.col("text") != "")).where(
+        file_name_of(path).rlike(glob_regex(dataset.pattern)) & ~path.contains(FILLED_MARKER)
+    )
+    before = rows.groupBy(folder_of(path).alias("folder")).agg(F.count(F.lit(1)).alias("rows_before"))
+    after = kept.groupBy("folder").agg(F.count(F.lit(1)).alias("rows_after"))
+    return names.select("folder").join(before, "folder", "left").join(after, "folder", "left").na.fill(0)
+
+
 def write_combined(kept: DataFrame, name_rows: list, types: dict[str, str], path: str,
-                   null_tokens: list[str] | None = None) -> None:
+                   null_tokens: list[str] | None = None, filled: set[str] | None = None) -> None:
     """Write each folder's kept rows as one CSV with its own header, no index column.
 
     The CSV of folder F lands in ``<path>/folder=F``; only the folders written
     are replaced.  Folders sharing a name list are written in one job.  The
-    name lists are plan metadata (a few hundred names per folder).
+    name lists are plan metadata (a few hundred names per folder).  A folder
+    outside ``filled`` has no rows and gets a header-only file, so that no
+    earlier output stays.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for r in name_rows:
@@ -246,6 +250,9 @@ def write_combined(kept: DataFrame, name_rows: list, types: dict[str, str], path
             .partitionBy("folder")
             .csv(path)
         )
+        for folder in folders:
+            if filled is not None and folder not in filled:
+                write_header_only(kept.sparkSession, list(cols), f"{path}/folder={folder}")
 
 
 def run_counts(records: DataFrame, dataset: Dataset, category: str = RESIDENTIAL,
@@ -254,12 +261,11 @@ def run_counts(records: DataFrame, dataset: Dataset, category: str = RESIDENTIAL
 
     Header-only files count as files with no rows.
     """
-    recs = distinct_records(records)
     folder_filter = is_board_folder(F.col("folder")) if folder_filter is None else folder_filter
-    headers = select_files(file_headers(recs), dataset.pattern, "_filled", folder_filter)
+    headers = select_files(file_headers(records), dataset.pattern, "_filled", folder_filter)
     files = headers.groupBy("folder").agg(F.count(F.lit(1)).alias("files"))
     cat = F.array_position(F.col("names"), F.lit(CATEGORY_COLUMN))
-    data = with_header(data_records(recs), headers.select("file_path", "folder", cat.alias("cat"))).select(
+    data = with_header(data_records(records), headers.select("file_path", "folder", cat.alias("cat"))).select(
         "folder",
         (F.when(F.col("cat") > 0, F.try_element_at(F.col("cells"), F.col("cat").cast("int"))) == F.lit(category))
         .alias("keep"),

@@ -30,7 +30,6 @@ from lotline.plans.combine import RESIDENTIAL, Dataset, aligned_pairs, stack_by_
 from lotline.sinks.csv_snapshots import WRITE_OPTIONS
 from lotline.sources.csv_records import (
     data_records,
-    distinct_records,
     file_headers,
     is_board_folder,
     select_files,
@@ -79,9 +78,8 @@ def legacy_cell(cell: Column, file_type: Column, folder_type: Column) -> Column:
 
 def stacked_types(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """Per file a map column -> inferred type, and per folder a map column -> stacked type."""
-    recs = distinct_records(records)
-    headers = select_files(file_headers(recs), dataset.pattern, "_filled", is_board_folder(F.col("folder")))
-    data = with_header(data_records(recs), headers.select("file_path", "names"))
+    headers = select_files(file_headers(records), dataset.pattern, "_filled", is_board_folder(F.col("folder")))
+    data = with_header(data_records(records), headers.select("file_path", "names"))
     types = inferred_types(headers, data).join(headers.select("file_path", "folder"), "file_path")
     per_file = types.groupBy("file_path").agg(
         F.map_from_entries(F.collect_list(F.struct("column_name", "inferred_type"))).alias("file_types"))

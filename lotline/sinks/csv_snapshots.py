@@ -38,9 +38,11 @@ READ_OPTIONS = {
 }
 
 
-def text_columns(df: DataFrame, header: list[str], source: dict[str, Column]) -> DataFrame:
-    """Project ``df`` to the header's cells in order; a repeated name repeats its column."""
-    return df.select(*[source[h].alias(h) for h in header])
+def write_header_only(spark: SparkSession, header: list[str], path: str) -> None:
+    """Replace what lies at ``path`` by a CSV with a header and no rows."""
+    schema = T.StructType([T.StructField(str(i), T.StringType()) for i in range(len(header))])
+    empty = spark.createDataFrame([], schema).toDF(*header)
+    empty.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def write_periods(
@@ -66,20 +68,9 @@ def write_periods(
         .partitionBy("period")
         .csv(path)
     )
-    spark = df.sparkSession
-    empty_schema = T.StructType([T.StructField(str(i), T.StringType()) for i in range(len(header))])
     for p in periods:
         if counts.get(p, 0) == 0:
-            empty = spark.createDataFrame([], empty_schema).toDF(*header)
-            empty.coalesce(1).write.mode("overwrite").options(**WRITE_OPTIONS).csv(f"{path}/period={p}")
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write text columns as CSV with a header, replacing any earlier output."""
-    w = df.write.mode("overwrite").options(**WRITE_OPTIONS)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.csv(path)
+            write_header_only(df.sparkSession, header, f"{path}/period={p}")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -48,15 +48,6 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (file_path, record_no); landed copies of a record count once.
-
-    The aggregate is partial on the map side, so copies are dropped before
-    the shuffle.
-    """
-    return records.groupBy("file_path", "record_no").agg(F.any_value("text").alias("text"))
-
-
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file: folder, file_name, raw header cells and addressable names.
 
@@ -137,11 +128,6 @@ def manifest(records: DataFrame, pattern: str, folder: str | None = None) -> Dat
     return out
 
 
-def exclude_files(files: DataFrame, marker: str = FILLED_MARKER) -> DataFrame:
-    """Drop files whose path contains ``marker`` (case-sensitive substring)."""
-    return files.where(~F.col("file_path").contains(marker))
-
-
 def require_files(files: DataFrame, message: str) -> None:
     """Fail when a file listing is empty (one tiny job reading at most one row)."""
     if files.isEmpty():

@@ -80,17 +80,32 @@ def page_records(pages: DataFrame, layouts: Layouts, layout: str = SOLD_REQUEST,
     followed.
     """
     keep = PAGE_COLUMNS if keep is None else keep
+    types = layouts.types(layout)
     schema = page_schema(record_schema(layouts, layout))
     fields = layouts.fields(layout)
     return (
         pages.where(ok())
-        .select(*keep, F.from_json("body", schema)["value"].alias("value"))
+        .select(*keep, F.from_json(_text_kept(F.col("body"), types), schema, {"dateFormat": "yyyy-MM-dd"})["value"].alias("value"))
         .select(*keep, F.posexplode("value").alias("pos", "r"))
         .select(*keep, (F.col("pos") + 1).cast("int").alias("position"),
-                *[F.col("r")[f].alias(f) for f in fields])
+                *[_number(F.col("r")[f]).alias(f) if types[f] == "double" else F.col("r")[f].alias(f) for f in fields])
     )
 
 
+def _text_kept(body: Column, types: dict[str, str]) -> Column:
+    """The body with null for each number or flag in a string field, which the parser would turn into text.
+
+    Names are matched with their quotes, which are escaped within a JSON text, so no value is taken for a field.
+    """
+    names = "|".join(f for f, kind in types.items() if kind == "string")
+    return F.regexp_replace(body, rf'("(?:{names})"\s*:\s*)(?:-?[0-9][-+0-9.eE]*|true|false)', "$1null")
+
+
+def _number(value: Column) -> Column:
+    """JSON has no number that is not finite; the parser makes one of texts such as "NaN"."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def slice_start(slice_col: Column | str = "slice") -> Column:
     """The first date of a ``yyyy-mm-dd/yyyy-mm-dd`` slice."""
     s = F.col(slice_col) if isinstance(slice_col, str) else slice_col

@@ -48,13 +48,22 @@ SLICE_STARTS = (1, 8, 15, 22)
 Fetch = Callable[[str, dict, float], tuple[int | None, str | None]]
 
 
+class _NoRedirect(urllib.request.HTTPRedirectHandler):
+    """Leaves redirects unfollowed, since the token would go along; the fetch then has the redirect's status."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        return None
+
+
 def http_transport(options: dict) -> Fetch:
     """GET with the given headers and timeout; (status, text), or (None, None) without a response."""
 
+    opener = urllib.request.build_opener(_NoRedirect)
+
     def fetch(url: str, headers: dict, timeout: float):
         req = urllib.request.Request(url, headers=headers, method="GET")
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
+            with opener.open(req, timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as e:
             return e.code, e.read().decode("utf-8", "replace")

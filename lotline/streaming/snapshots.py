@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotline.layouts import Layouts
 from lotline.plans.combine import RESIDENTIAL, Dataset, cells_by_names, stack_by_name, typed_cell
-from lotline.sources.csv_records import distinct_records, file_headers, folder_names, is_board_folder, select_files
+from lotline.sources.csv_records import file_headers, folder_names, is_board_folder, select_files
 from lotline.streaming.feed import StreamOutput, _batch_path
 
 
@@ -37,7 +37,7 @@ def combine_stream(records: DataFrame, dataset: Dataset, out: StreamOutput,
             ).write.mode("overwrite").parquet(_batch_path(out, "counts", batch_id))
         finally:
             marked.unpersist()
-        headers = select_files(file_headers(distinct_records(batch)), dataset.pattern, "_filled",
+        headers = select_files(file_headers(batch), dataset.pattern, "_filled",
                                is_board_folder(F.col("folder")))
         headers.select("file_path", "folder", "names").write.mode("overwrite") \
             .parquet(_batch_path(out, "headers", batch_id))
