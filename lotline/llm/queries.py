@@ -19,6 +19,7 @@ from lotline.llm.licenses import scan_licenses
 from lotline.llm.likelihood import score_texts
 from lotline.llm.near_duplicates import near_duplicates
 from lotline.llm.pieces import encode_texts
+from lotline.llm.repeats import remove_repeats
 from lotline.llm.sharding import shard_documents
 from lotline.llm.tables import benchmark, documents
 
@@ -75,3 +76,8 @@ def piece_model() -> str:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well each document's words fit their neighbours, by a network trained on the documents."""
     return score_texts(documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that earlier ones have."""
+    return remove_repeats(documents(spark, tables_dir))
