@@ -157,6 +157,7 @@ def _best_path(edges: Column, length: Column) -> Column:
 def segment_units(units: DataFrame, pieces: Pieces) -> DataFrame:
     """(unit, n, path) with the piece ids of each distinct unit's best segmentation."""
     rows = [(text, float(score), i) for i, (text, score) in enumerate(zip(pieces.texts, pieces.scores)) if text]
+    rows.append(("", 0.0, -1))
     table = units.sparkSession.createDataFrame(rows, "piece string, score double, id int")
     length = F.char_length("unit")
     cuts = F.flatten(
@@ -168,10 +169,15 @@ def segment_units(units: DataFrame, pieces: Pieces) -> DataFrame:
             ),
         )
     )
-    # The table of pieces is as large as the model's vocabulary, whatever the corpus. A left join keeps units without pieces.
-    edges = units.select("unit", "n", F.explode_outer(cuts).alias("cut")).select("unit", "n", "cut.*")
-    edge = F.when(F.col("id").isNotNull(), F.struct("end", "start", "score", "id"))
-    lattice = edges.join(F.broadcast(table), "piece", "left").groupBy("unit").agg(F.max("n").alias("n"), F.collect_list(edge).alias("edges"))
+    # The table of pieces is as large as the model's vocabulary, whatever the corpus. An empty piece keeps the units
+    # that have no other.
+    head = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("piece")))
+    edges = units.select("unit", "n", F.explode(F.concat(head, cuts)).alias("cut")).select("unit", "n", "cut.*")
+    lattice = (
+        edges.join(F.broadcast(table), "piece")
+        .groupBy("unit", "n")
+        .agg(F.collect_list(F.struct("end", "start", "score", "id")).alias("edges"))
+    )
     return lattice.select("unit", "n", _best_path(F.col("edges"), length).alias("path"))
 
 
