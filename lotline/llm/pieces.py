@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding over a relational lattice of pieces.
 
-Texts are cut into units: a word with the space before it, or a single other
-white-space character.  Each distinct unit is segmented once.  Its substrings,
+Texts are cut into units: a word or a run of punctuation, with the space before
+it, or a single other white-space character.  Each distinct unit is segmented once.  Its substrings,
 up to the longest piece, are joined with the table of pieces; the matches are
 the edges of a lattice, grouped by unit; and a fold over the unit's characters
 keeps the best path to each of them (Viterbi).  Texts are then encoded by
@@ -33,6 +33,8 @@ UNIT_BYTES = 64
 #: At most so many units, the most frequent ones, are sent to all tasks (some 20 bytes each).
 DICTIONARY_UNITS = 4_000_000
 UNKNOWN_SCORE = -30.0
+#: What a byte belongs to: white space (0), a word (1) or punctuation (2).
+_KINDS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
 
 
 @dataclass
@@ -70,9 +72,9 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     data, begins = text_bytes(column)
     if not len(data):
         return data, begins, np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    white = data <= 32
-    starts = white.copy()
-    starts[1:] |= white[:-1] & (data[:-1] != 32)
+    kinds = _KINDS[data]
+    starts = kinds == 0
+    starts[1:] |= (kinds[1:] != kinds[:-1]) & (data[:-1] != 32)
     starts[begins[:-1][begins[:-1] < len(data)]] = True
     at = np.flatnonzero(starts)
     ends = np.append(at[1:], len(data))
@@ -109,7 +111,7 @@ def count_units(docs: DataFrame, text_column: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0)
-            for start, stop in chunks(column, 1 << 23):
+            for start, stop in chunks(column, 1 << 21):
                 data, _, at, hashes = _units(column.slice(start, stop - start))
                 if not len(at):
                     continue
