@@ -23,7 +23,7 @@ from lotline.llm.words import _BYTE_VALUES, _POWERS, chunks, mixed, text_bytes
 from lotline.session import ship_package
 
 LENGTH = 50
-_SEED = 12  # bytes of the strings that minimizers are picked from
+_SEED = 8  # bytes of the strings that minimizers are picked from
 _STRETCHES = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "keys", "starts", "sizes", "text")])
 _SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -45,6 +45,16 @@ def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[: len(least) - (span - width)], least[span - width :])
 
 
+def _packed(text: np.ndarray) -> bytes:
+    """Zstandard halves what the shuffle's own codec would leave; the length goes first."""
+    return len(text).to_bytes(8, "little") + pa.compress(text.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    text = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(text, np.uint8)
+
+
 def _deal(docs: DataFrame, length: int, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +81,7 @@ def _deal(docs: DataFrame, length: int, parts: int) -> DataFrame:
                     n, who = sizes[order[edges[k] : edges[k + 1]]], owners[at]
                     text = data[np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())]
                     places = (at - begins[who]).astype(np.int64)
-                    rows.append((k, *(x.tobytes() for x in (ids[who], keys[who], places, n.astype(np.int32), text))))
+                    rows.append((k, *(x.tobytes() for x in (ids[who], keys[who], places, n.astype(np.int32))), _packed(text)))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, f.type) for c, f in zip(zip(*rows), _STRETCHES)], schema=_STRETCHES
@@ -85,7 +95,7 @@ def _repeated(rows: list[dict], length: int) -> pa.RecordBatch:
     joined = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
     ids, keys, starts, sizes = (joined(n, k) for n, k in (("ids", "i8"), ("keys", "i8"), ("starts", "i8"), ("sizes", "i4")))
     sizes = sizes.astype(np.int64)
-    data = joined("text", np.uint8)
+    data = np.concatenate([_unpacked(r["text"]) for r in rows])
     windows = sizes - length + 1
     begins = np.cumsum(sizes) - sizes
     owners = np.repeat(np.arange(len(ids)), windows)
