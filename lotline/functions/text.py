@@ -78,10 +78,6 @@ def null_token(cell: Column, tokens: list[str] | None = None) -> Column:
         .otherwise(cell)
 
 
-def is_null_token(cell: Column) -> Column:
-    return cell.isin(NULL_TOKENS)
-
-
 # --------------------------------------------------------------------------
 # Parsing cell text as a declared type
 # --------------------------------------------------------------------------

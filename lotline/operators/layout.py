@@ -47,12 +47,6 @@ def rendered(df: DataFrame, fields: list[str], types: dict[str, str], keep: list
                      *[render_value(F.col(f"`{f}`"), types[f]).alias(f) for f in fields])
 
 
-def empty_for_null(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Null cells as empty text, as a CSV writer emits them."""
-    return df.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in fields else F.col(f"`{c}`")
-                       for c in df.columns])
-
-
 def export_layout(df: DataFrame, header: list[str], keep: list[str] | None = None) -> DataFrame:
     """Columns in header order; a name listed twice is emitted twice with the same value."""
     return df.select(*[F.col(k) for k in (keep or [])], *[F.col(f"`{h}`").alias(h) for h in header])
