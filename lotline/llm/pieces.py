@@ -1,11 +1,11 @@
 """SentencePiece encoding and decoding over a relational lattice of pieces.
 
 Texts are cut into units: a word or a run of punctuation, with the space before
-it, or a single other white-space character.  Each distinct unit is segmented once.  Its substrings,
-up to the longest piece, are joined with the table of pieces; the matches are
-the edges of a lattice, grouped by unit; and a fold over the unit's characters
-keeps the best path to each of them (Viterbi).  Texts are then encoded by
-looking their units up.
+it, or a single other white-space character.  Each distinct unit is segmented
+once.  Its substrings, up to the longest piece, are joined with the table of
+pieces; the matches are the edges of a lattice, grouped by unit and end; and
+Spark's ``aggregate`` folds them, keeping the best path to each character
+(Viterbi).  Texts are then encoded by looking their units up.
 
 The model file gives the pieces.  A file of merges holds no probabilities, only
 an order; there a piece counts as likely as its place says by Zipf's law.
@@ -32,6 +32,8 @@ from lotline.session import ship_package
 UNIT_BYTES = 64
 #: At most so many units, the most frequent ones, are sent to all tasks (some 20 bytes each).
 DICTIONARY_UNITS = 4_000_000
+#: Bytes of units whose lattices are made at a time.
+LATTICE_BYTES = 1 << 16
 UNKNOWN_SCORE = -30.0
 #: What a byte belongs to: white space (0), a word (1) or punctuation (2).
 _KINDS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
@@ -67,6 +69,14 @@ def load_pieces(model_file: str) -> Pieces:
     return Pieces(texts, scores, raw, byte_ids, max(map(len, texts)))
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each of the given stretches of ``data``."""
+    up, down = _POWERS.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts])
+
+
 def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of the texts, where each text begins, where each unit begins, and each unit's hash."""
     data, begins = text_bytes(column)
@@ -88,10 +98,7 @@ def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
                 more.append(a)
         at = np.sort(np.concatenate([at, np.array(more, np.int64)]))
         ends = np.append(at[1:], len(data))
-    up, down = _POWERS.upto(len(data))
-    each = _BYTE_VALUES[data] * up[: len(data)]
-    sums = np.cumsum(each)
-    return data, begins, at, mixed((sums[ends - 1] - sums[at] + each[at]) * down[at])
+    return data, begins, at, _hashes(data, at, ends)
 
 
 def _slices(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -126,61 +133,92 @@ def count_units(docs: DataFrame, text_column: str) -> DataFrame:
     return counted.groupBy("unit").agg(F.sum("n").alias("n"))
 
 
-def _best_path(edges: Column, length: Column) -> Column:
-    """The ids along the best path, from (end, start, score, id) edges; -1 for a character without a piece."""
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.lit(-1).alias("id")))
+_LATTICE = pa.schema(
+    [
+        ("unit", pa.string()),
+        ("n", pa.int64()),
+        ("ends", pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64()), ("id", pa.int32())])))),
+    ]
+)
+
 
-    def step(reached: Column, end: Column) -> Column:
-        unknown = F.struct(
-            (F.element_at(reached, -1)["score"] + UNKNOWN_SCORE).alias("score"), (end - 1).alias("start"), F.lit(-1).alias("id")
+class PieceTable:
+    """The usable pieces by hash."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        usable = np.array([i for i, text in enumerate(pieces.texts) if text], np.int32)
+        data, begins = text_bytes(pa.array([pieces.texts[i] for i in usable]))
+        hashes = _hashes(data, begins[:-1], begins[1:])
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], usable[order]
+        self.scores = np.array(pieces.scores)[self.ids]
+        self.longest = pieces.longest
+
+    def edges(self, units: pa.Array) -> pa.ListArray:
+        """For each unit, and each of its characters, the pieces that end there: where they start, score and id.
+
+        A character that is no piece has an edge with the id -1.
+        """
+        data, begins = text_bytes(units)
+        chars = np.flatnonzero(data & 0xC0 != 0x80)
+        firsts = np.searchsorted(chars, begins)
+        own_first = np.repeat(firsts[:-1], np.diff(firsts))
+        stops = np.append(chars[1:], len(data))
+        # All substrings up to the longest piece, by their last character.
+        last, back = np.nonzero(np.arange(len(chars))[:, None] - np.arange(self.longest) >= own_first[:, None])
+        start = last - back
+        hashes = _hashes(data, chars[start], stops[last])
+        # Their join with the pieces.
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        known = self.hashes[place] == hashes
+        found = known | (back == 0)
+        last, start, place, known = last[found], start[found], place[found], known[found]
+        scores, ids = np.where(known, self.scores[place], UNKNOWN_SCORE), np.where(known, self.ids[place], np.int32(-1))
+        edges = pa.StructArray.from_arrays(
+            [pa.array((start - own_first[last]).astype(np.int32)), pa.array(scores), pa.array(ids)],
+            fields=list(_LATTICE.field("ends").type.value_type.value_type),
         )
-        known = F.transform(
-            F.filter(edges, lambda e: e["end"] == end),
+        by_end = pa.ListArray.from_arrays(pa.array(np.searchsorted(last, np.arange(len(chars) + 1)).astype(np.int32)), edges)
+        return pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), by_end)
+
+
+def _best_path(ends: Column) -> Column:
+    """The ids along the best path through a unit's edges; of equally good edges, the shortest wins."""
+    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+
+    def step(reached: Column, edges: Column) -> Column:
+        scores = F.transform(edges, lambda e: F.get(reached, e["start"])["score"] + e["score"])
+        best = F.transform(F.array(scores), lambda s: F.get(edges, F.array_position(s, F.array_max(s)).cast("int") - 1))
+        further = F.transform(
+            best,
             lambda e: F.struct(
-                (F.get(reached, e["start"])["score"] + e["score"]).alias("score"), e["start"].alias("start"), e["id"].alias("id")
+                (F.get(reached, e["start"])["score"] + e["score"]).alias("score"),
+                F.array_append(F.get(reached, e["start"])["ids"], e["id"]).alias("ids"),
             ),
         )
-        return F.concat(reached, F.array(F.array_max(F.concat(F.array(unknown), known))))
+        return F.array_append(reached, F.get(further, 0))
 
-    reached = F.aggregate(F.sequence(F.lit(1), length), start, step)
+    return F.aggregate(ends, start, step, lambda reached: F.element_at(reached, -1)["ids"])
 
-    def back(path: Column, reached: Column) -> Column:
-        last = F.get(reached, path["at"])
-        further = F.struct(last["start"].alias("at"), F.concat(F.array(last["id"]), path["ids"]).alias("ids"))
-        return F.when(path["at"] > 0, further).otherwise(path)
 
-    whole = F.struct(length.alias("at"), F.array().cast("array<int>").alias("ids"))
-    paths = F.transform(
-        F.array(reached), lambda r: F.aggregate(F.sequence(F.lit(1), length), whole, lambda path, _: back(path, r), lambda p: p["ids"])
-    )
-    return F.get(paths, 0)
+def segment_units(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """(unit, n, path) with the piece ids of each distinct unit's best segmentation.
 
+    A unit's edges are found where the unit is, in batches, so they are grouped
+    from the start and none is shuffled.
+    """
+    # As large as the model's vocabulary, whatever the corpus.
+    table = units.sparkSession.sparkContext.broadcast(PieceTable(pieces))
 
-def segment_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """(unit, n, path) with the piece ids of each distinct unit's best segmentation."""
-    rows = [(text, float(score), i) for i, (text, score) in enumerate(zip(pieces.texts, pieces.scores)) if text]
-    rows.append(("", 0.0, -1))
-    table = units.sparkSession.createDataFrame(rows, "piece string, score double, id int")
-    length = F.char_length("unit")
-    cuts = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), length - 1),
-            lambda s: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(pieces.longest), length - s)),
-                lambda k: F.struct(s.alias("start"), (s + k).alias("end"), F.substring(F.col("unit"), s + 1, k).alias("piece")),
-            ),
-        )
-    )
-    # The table of pieces is as large as the model's vocabulary, whatever the corpus. An empty piece keeps the units
-    # that have no other.
-    head = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("piece")))
-    edges = units.select("unit", "n", F.explode(F.concat(head, cuts)).alias("cut")).select("unit", "n", "cut.*")
-    lattice = (
-        edges.join(F.broadcast(table), "piece")
-        .groupBy("unit", "n")
-        .agg(F.collect_list(F.struct("end", "start", "score", "id")).alias("edges"))
-    )
-    return lattice.select("unit", "n", _best_path(F.col("edges"), length).alias("path"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in chunks(batch.column(0), LATTICE_BYTES):
+                part = batch.slice(start, stop - start)
+                edges = table.value.edges(part.column(0))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), edges], schema=_LATTICE)
+
+    lattice = units.select("unit", "n").mapInArrow(run, from_arrow_schema(_LATTICE))
+    return lattice.select("unit", "n", _best_path(F.col("ends")).alias("path"))
 
 
 @dataclass
