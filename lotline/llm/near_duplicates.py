@@ -171,7 +171,7 @@ def _ranked_rows(nodes: np.ndarray, shingles: np.ndarray, ranks: np.ndarray, par
 
 
 def _by_part(blocks: DataFrame, parts: int) -> DataFrame:
-    return blocks.repartition(min(parts, 100_000), "part").sortWithinPartitions("part")
+    return blocks.repartitionById(min(parts, 100_000), F.col("part")).sortWithinPartitions("part")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
@@ -390,7 +390,8 @@ def near_duplicates(
     common = known["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(common)
     ranks = np.uint8(128) + _rank_of(known["holders"].to_numpy()[order])
-    parts = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // (4 * SHINGLES_PER_PART))
+    # Blocks go from every part to every other, so there are no more parts than needed.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), shingles // SHINGLES_PER_PART)
 
     blocks = _rank(_deal(docs, shingle_words, parts, common[order], ranks), parts)
     classes = saved(_prefixes(blocks, census, parts, percent), "shingle-classes")
