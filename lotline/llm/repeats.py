@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from lotline.llm.tables import saved
 from lotline.llm.words import _BYTE_VALUES, _POWERS, chunks, mixed, text_bytes
 from lotline.session import ship_package
 
 LENGTH = 50
 _SEED = 8  # bytes of the strings that minimizers are picked from
-_STRETCHES = pa.schema([("part", pa.int32())] + [(c, pa.binary()) for c in ("ids", "keys", "starts", "sizes", "text")])
+_STRETCHES = pa.schema([("part", pa.int32()), ("numbers", pa.binary()), ("text", pa.binary())])
+_ZSTD = pa.Codec("zstd", compression_level=6)
 _SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
@@ -37,6 +39,13 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1])
 
 
+def _stretch_hashes(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of each stretch, its size included."""
+    up, down = _POWERS.upto(len(data))
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
+    return mixed((sums[begins + sizes] - sums[begins]) * down[begins] + sizes.astype(np.uint64))
+
+
 def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     """The smallest hash of a short string within each window."""
     least, width, span = _hashes(data, _SEED), 1, length - _SEED + 1
@@ -45,56 +54,110 @@ def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(least[: len(least) - (span - width)], least[span - width :])
 
 
-def _packed(text: np.ndarray) -> bytes:
+def _packed(values: np.ndarray) -> bytes:
     """Zstandard halves what the shuffle's own codec would leave; the length goes first."""
-    return len(text).to_bytes(8, "little") + pa.compress(text.tobytes(), "zstd", asbytes=True)
+    return values.nbytes.to_bytes(8, "little") + _ZSTD.compress(values.tobytes(), asbytes=True)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    text = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(text, np.uint8)
+    return np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), np.uint8)
 
 
-def _deal(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in chunks(batch.column(2), 1 << 22):
-                data, begins = text_bytes(batch.column(2).slice(a, b - a))
-                if len(data) < length:
-                    continue
-                least = _minimizers(data, length)
-                owners = np.repeat(np.arange(b - a), np.diff(begins))
-                inside = owners[: len(least)] == owners[length - 1 :]
-                new = np.ones(len(least), bool)
-                new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
-                firsts = np.flatnonzero(new & inside)
-                # A stretch ends before the next one or before the first window that leaves its text.
-                stops = np.flatnonzero(np.append(new | ~inside, True))
-                sizes = stops[np.searchsorted(stops, firsts, "right")] - firsts + length - 1
-                part = (mixed(least[firsts]) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                ids, keys = batch.column(0).to_numpy()[a:b], batch.column(1).to_numpy()[a:b]
-                rows = []
-                for k in np.flatnonzero(np.diff(edges)).tolist():
-                    at = firsts[order[edges[k] : edges[k + 1]]]
-                    n, who = sizes[order[edges[k] : edges[k + 1]]], owners[at]
-                    text = data[np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-                    places = (at - begins[who]).astype(np.int64)
-                    rows.append((k, *(x.tobytes() for x in (ids[who], keys[who], places, n.astype(np.int32))), _packed(text)))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, f.type) for c, f in zip(zip(*rows), _STRETCHES)], schema=_STRETCHES
-                    )
-
-    return docs.select("id", "key", "text").mapInArrow(run, from_arrow_schema(_STRETCHES))
+def _packed_numbers(*columns: np.ndarray) -> bytes:
+    """Equal-sized columns of integers, all first bytes before all second ones, which compresses well."""
+    return _packed(np.ascontiguousarray(np.concatenate(columns).astype(np.int64).view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpacked_numbers(data: bytes) -> np.ndarray:
+    """Identifiers, keys, starts and sizes, a row of the array each."""
+    return np.ascontiguousarray(_unpacked(data).reshape(8, -1).T).view(np.int64).reshape(4, -1)
+
+
+class _Met:
+    """Stretches that a task has met more than once, with the smallest identifier that had each."""
+
+    def __init__(self) -> None:
+        self.hashes, self.least = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def later(self, hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which stretches a smaller identifier had as well, here or before."""
+        found, group, held = np.unique(hashes, return_inverse=True, return_counts=True)
+        least = np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, ids)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            before = self.hashes[at] == found
+            least[before] = np.minimum(least[before], self.least[at[before]])
+            held[before] += 1
+        again = held > 1
+        self.hashes, at = np.unique(np.concatenate([found[again], self.hashes]), return_index=True)
+        self.least = np.concatenate([least[again], self.least])[at]
+        return ids > least[group]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Stretches by part, and without text the spans that are known to be repeated already.
+
+    Of equal stretches in a task, only those of the smallest identifier travel,
+    so a passage that most documents have costs no part more than a few rows a task.
+    """
+    met = _Met()
+    for batch in batches:
+        for a, b in chunks(batch.column(2), 1 << 22):
+            data, begins = text_bytes(batch.column(2).slice(a, b - a))
+            if len(data) < length:
+                continue
+            least = _minimizers(data, length)
+            owners = np.repeat(np.arange(b - a), np.diff(begins))
+            inside = owners[: len(least)] == owners[length - 1 :]
+            new = np.ones(len(least), bool)
+            new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
+            firsts = np.flatnonzero(new & inside)
+            # A stretch ends before the next one or before the first window that leaves its text.
+            stops = np.flatnonzero(np.append(new | ~inside, True))
+            sizes = stops[np.searchsorted(stops, firsts, "right")] - firsts + length - 1
+            who = owners[firsts]
+            ids, keys = batch.column(0).to_numpy()[a:b], batch.column(1).to_numpy()[a:b]
+            places = (firsts - begins[who]).astype(np.int64)
+            numbers = lambda at, n: _packed_numbers(ids[who[at]], keys[who[at]], places[at], n)
+
+            rows = []
+            later = met.later(_stretch_hashes(data, firsts, sizes), ids[who])
+            if later.any():
+                # A text's stretches follow each other without a gap, so runs of them are single spans.
+                at = np.flatnonzero(later)
+                begin = np.append(True, (np.diff(at) > 1) | (np.diff(who[at]) > 0))
+                last = at[np.append(begin[1:], True)]
+                at = at[begin]
+                rows.append((int(ids[0] % parts), numbers(at, places[last] + sizes[last] - places[at]), None))
+            left = np.flatnonzero(~later)
+            part = (mixed(least[firsts[left]]) % np.uint64(parts)).astype(np.int64)
+            order = left[np.argsort(part, kind="stable")]
+            edges = np.searchsorted(np.sort(part), np.arange(parts + 1))
+            for k in np.flatnonzero(np.diff(edges)).tolist():
+                at = order[edges[k] : edges[k + 1]]
+                n = sizes[at]
+                text = data[np.repeat(firsts[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+                rows.append((k, numbers(at, n), _packed(text)))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(zip(*rows), _STRETCHES)], schema=_STRETCHES
+                )
+
+
+def _spans(rows: list[dict], length: int) -> Iterator[pa.RecordBatch]:
+    """All repeated spans among the rows of one part."""
+    for r in rows:
+        if r["text"] is None:
+            ids, keys, starts, sizes = _unpacked_numbers(r["numbers"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, keys, starts, starts + sizes)], schema=_SPANS)
+    if rows := [r for r in rows if r["text"] is not None]:
+        yield _repeated(rows, length)
 
 
 def _repeated(rows: list[dict], length: int) -> pa.RecordBatch:
     """Spans of one part's windows that a smaller identifier has as well."""
-    joined = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-    ids, keys, starts, sizes = (joined(n, k) for n, k in (("ids", "i8"), ("keys", "i8"), ("starts", "i8"), ("sizes", "i4")))
-    sizes = sizes.astype(np.int64)
+    ids, keys, starts, sizes = np.concatenate([_unpacked_numbers(r["numbers"]) for r in rows], axis=1)
     data = np.concatenate([_unpacked(r["text"]) for r in rows])
     windows = sizes - length + 1
     begins = np.cumsum(sizes) - sizes
@@ -129,7 +192,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     ship_package(spark, "lotline")
     identifier = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
-    rows = docs.select(F.col(id_column).alias("own"), identifier.alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
+    rows = docs.select(F.col(id_column).alias("own"), identifier.alias("id"), F.col(text_column).alias("text"))
+    # Where an identifier repeats, the text's hash tells its rows apart.
+    shared = saved(rows.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")), "shared-identifiers")
+    rows = rows.join(shared, "id", "left").withColumn("key", F.when(F.col("shared"), F.xxhash64("text")).otherwise(0))
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,14 +203,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             for row in batch.to_pylist():
                 if held and row["part"] != part:
-                    yield _repeated(held, length)
+                    yield from _spans(held, length)
                     held = []
                 part = row["part"]
                 held.append(row)
         if held:
-            yield _repeated(held, length)
+            yield from _spans(held, length)
 
-    spans = _deal(rows, length, parts).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(mark, from_arrow_schema(_SPANS))
+    deal = lambda batches: _stretches(batches, length, parts)
+    dealt = rows.select("id", "key", "text").mapInArrow(deal, from_arrow_schema(_STRETCHES))
+    spans = dealt.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(mark, from_arrow_schema(_SPANS))
     cuts = spans.groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     result = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     schema = StructType([StructField("id", docs.schema[id_column].dataType), *StructType.fromDDL(result)])
