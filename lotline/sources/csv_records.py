@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.text import dedupe_names, parse_csv_record
@@ -179,19 +179,49 @@ def folder_names(headers: DataFrame) -> DataFrame:
 def read_csv_files(spark: SparkSession, root: str, glob: str = "**/*.csv") -> DataFrame:
     """Read real CSV files below ``root`` into the records table.
 
-    Each file is read whole by one task (a CSV with quoted line breaks cannot
-    be split safely) and cut into records at line ends outside quotes.
+    Files are read line by line, in blocks that different tasks take, so a
+    file may be of any size.  A line end is part of a record when an odd number
+    of quotes precedes it in the file; quotes are summed within each block, and
+    then over the blocks of a file.  Lines end with LF or CR LF.
     ``file_path`` is relative to ``root``, e.g. ``b007/Sold202602.csv``.
     """
-    raw = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=glob.startswith("**"),
+    base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
+    path = F.url_decode(F.col("_metadata.file_path"))
+    lines = (
+        spark.read.text(root, lineSep="\n", recursiveFileLookup=glob.startswith("**"),
                         pathGlobFilter=glob.split("/")[-1])
-        .select(F.url_decode(F.col("_metadata.file_path")).alias("path"), F.col("value"))
+        .select(F.regexp_replace(path, "^.*?" + re.escape(base) + "/", "").alias("file_path"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("line"), "value",
+                (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"))
     )
-    record = r'((?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n])*+)(?:\r\n|\n|\r|$)'
-    # The pattern's last match is always the empty one at the end of the text.
-    recs = F.regexp_extract_all(F.col("value"), F.lit(record), 1)
-    out = raw.select("path", F.posexplode(F.slice(recs, 1, F.size(recs) - 1)).alias("record_no", "text"))
-    base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base) + "/", "")
-    return out.select(rel.alias("file_path"), F.col("record_no").cast("bigint"), "text")
+    # Per line: is it inside quotes if the block begins outside, and how many lines so far are not.
+    block = Window.partitionBy("file_path", "block").orderBy("line")
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = (
+        lines.withColumn("inside", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
+        .withColumn("outer", F.sum(1 - F.col("inside")).over(so_far))
+        .withColumn("inner", F.sum("inside").over(so_far))
+    )
+
+    # Per block: does it begin inside quotes, and how many records begin before it.
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.sum("quotes").alias("quotes"), F.max("outer").alias("outer"), F.max("inner").alias("inner"))
+        .withColumn("begins_inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+        .withColumn("records", F.when(F.col("begins_inside") == 0, F.col("outer")).otherwise(F.col("inner")))
+        .select("file_path", "block", "begins_inside",
+                F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before"))
+    )
+    begun = F.when(F.col("begins_inside") == 0, F.col("outer")).otherwise(F.col("inner"))
+    numbered = lines.join(blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("before") + begun - 1).cast("bigint").alias("record_no"), "block", "line", "value",
+        ((F.col("inside") == F.col("begins_inside")) & (F.col("quotes") % 2 == 0)).alias("whole"))
+
+    # Only records of several lines are brought together.
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    joined = numbered.where(~F.col("whole")).groupBy("file_path", "record_no").agg(
+        F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value"))
+    records = numbered.where("whole").select("file_path", "record_no", "value").unionByName(joined)
+    return records.select("file_path", "record_no", F.regexp_replace("value", "\r$", "").alias("text"))
