@@ -10,7 +10,7 @@ marks those that a document with a smaller identifier has as well.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,20 @@ from lotline.session import ship_package
 
 LENGTH = 50
 _SEED = 8  # bytes of the strings that minimizers are picked from
+_BLOCK = 1 << 14
 _STRETCHES = pa.schema([("part", pa.int32()), ("numbers", pa.binary()), ("text", pa.binary())])
 _ZSTD = pa.Codec("zstd", compression_level=6)
 _SPANS = pa.schema([("id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+def _in_blocks(of: Callable, data: np.ndarray, length: int) -> np.ndarray:
+    """``of`` every window, for so many at a time that the processor's cache holds them."""
+    out = np.empty(max(len(data) - length + 1, 0), np.uint64)
+    for k in range(0, len(out), _BLOCK):
+        out[k : k + _BLOCK] = of(data[k : k + _BLOCK + length - 1], length)
+    return out
+
+
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """The hash of each string of ``length`` bytes."""
     if len(data) < length:
@@ -39,13 +48,6 @@ def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     return mixed((sums[length:] - sums[:-length]) * down[: len(data) - length + 1])
 
 
-def _stretch_hashes(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The hash of each stretch, its size included."""
-    up, down = _POWERS.upto(len(data))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
-    return mixed((sums[begins + sizes] - sums[begins]) * down[begins] + sizes.astype(np.uint64))
-
-
 def _minimizers(data: np.ndarray, length: int) -> np.ndarray:
     """The smallest hash of a short string within each window."""
     least, width, span = _hashes(data, _SEED), 1, length - _SEED + 1
@@ -103,12 +105,12 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> It
     """
     met = _Met()
     for batch in batches:
-        for a, b in chunks(batch.column(2), 1 << 22):
+        for a, b in chunks(batch.column(2), 1 << 21):
             data, begins = text_bytes(batch.column(2).slice(a, b - a))
             if len(data) < length:
                 continue
-            least = _minimizers(data, length)
-            owners = np.repeat(np.arange(b - a), np.diff(begins))
+            least = _in_blocks(_minimizers, data, length)
+            owners = np.repeat(np.arange(b - a, dtype=np.int32), np.diff(begins))
             inside = owners[: len(least)] == owners[length - 1 :]
             new = np.ones(len(least), bool)
             new[1:] = (least[1:] != least[:-1]) | ~inside[:-1]
@@ -122,7 +124,10 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> It
             numbers = lambda at, n: _packed_numbers(ids[who[at]], keys[who[at]], places[at], n)
 
             rows = []
-            later = met.later(_stretch_hashes(data, firsts, sizes), ids[who])
+            # Stretches with the same sum have the same windows.
+            hashes = np.where(inside, _in_blocks(_hashes, data, length), np.uint64(0))
+            sums = np.add.reduceat(hashes, firsts) if len(firsts) else hashes[:0]
+            later = met.later(sums, ids[who])
             if later.any():
                 # A text's stretches follow each other without a gap, so runs of them are single spans.
                 at = np.flatnonzero(later)
@@ -163,7 +168,7 @@ def _repeated(rows: list[dict], length: int) -> pa.RecordBatch:
     begins = np.cumsum(sizes) - sizes
     owners = np.repeat(np.arange(len(ids)), windows)
     within = np.arange(len(owners)) - np.repeat(np.cumsum(windows) - windows, windows)
-    hashes = _hashes(data, length)[begins[owners] + within]
+    hashes = _in_blocks(_hashes, data, length)[begins[owners] + within]
     order = np.argsort(hashes)
     first = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
     least = np.repeat(np.minimum.reduceat(ids[owners[order]], first), np.diff(np.append(first, len(order))))
