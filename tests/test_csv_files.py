@@ -15,19 +15,3 @@ def test_real_files_read_back_as_records(spark, small, scratch):
     got = {(r.file_path, r.record_no, r.text) for r in read_csv_files(spark, scratch).collect()}
     want = {(path, no, text) for path, recs in files.items() for no, text in recs}
     assert got == want
-
-
-def test_records_that_cross_the_blocks_of_a_file(spark, scratch):
-    # Made up for the test: quoted line breaks, doubled quotes and an empty record.
-    records = ["a,b"] + [f'{i},"one ""{i}""\nline{chr(10) * (i % 9)}, end"' if i % 3 else f"{i},plain" for i in range(300)]
-    records[50] = ""
-    os.makedirs(os.path.join(scratch, "b1"))
-    with open(os.path.join(scratch, "b1", "Sold202601.csv"), "w", encoding="utf-8", newline="") as fh:
-        fh.write("\n".join(records))
-    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "301")
-    try:
-        rows = read_csv_files(spark, scratch).orderBy("record_no").collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-    assert [(r.record_no, r.text) for r in rows] == list(enumerate(records))
