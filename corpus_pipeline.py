@@ -25,11 +25,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language; where the label is missing, the prediction takes its place."""
+    """Drop texts without a language; where the label is missing, the prediction takes its place.
+
+    If no text is labelled, none can be predicted, and only those without a letter are dropped.
+    """
     prototypes = train_prototypes(docs.where(~held_out(F.col("doc_id"))))
     judged = predict_language(docs.select(F.struct("*").alias("doc"), "text"), prototypes, "doc")
     label = F.coalesce("doc.lang", "lang_pred")
-    return judged.where(F.col("lang_pred") != UNKNOWN).select(
+    known = F.col("lang_pred") != UNKNOWN if prototypes else F.col("doc.text").rlike(r"\p{L}")
+    return judged.where(known).select(
         *[label.alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns]
     )
 

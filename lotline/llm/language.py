@@ -16,16 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lotline.llm.texts import judge_texts, map_batches
+from lotline.llm.texts import judge_texts
+from lotline.session import ship_package
 
 DIMENSIONS = 1024
 #: Letters have vectors of their own up to this code point; later ones share them by remainder.
 LETTERS = 4096
-#: About so many labelled texts are bundled into prototypes, chosen evenly by their identifier's hash.
-TRAINING_ROWS = 20_000
-TRAINING_TASKS = 32
 UNKNOWN = "und"
 _BLOCK = 4096  # runs bound at a time
 
@@ -64,30 +61,28 @@ def text_vector(text: str) -> np.ndarray | None:
     return total / max(float(np.linalg.norm(total)), 1e-9)
 
 
-def train_prototypes(
-    docs: DataFrame, text_column: str = "text", label_column: str = "lang", training_rows: int = TRAINING_ROWS
-) -> dict[str, np.ndarray]:
-    """A prototype for each label. The sample has about ``training_rows`` rows, or all if there are fewer."""
+def train_prototypes(docs: DataFrame, text_column: str = "text", label_column: str = "lang") -> dict[str, np.ndarray]:
+    """A prototype for each label, bundled from all texts that have it."""
+    ship_package(docs.sparkSession, "lotline")
     labelled = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
     labelled = labelled.where(F.col("label").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, training_rows / max(1, docs.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
-    def bundle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if (vector := text_vector(text)) is not None:
-                sums[label] = sums.get(label, 0) + vector
-        vectors = pa.array([v.astype(np.float32).tobytes() for v in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), vectors], ["label", "vector"])
-
-    parts = map_batches(
-        sample.repartition(TRAINING_TASKS), ["text", "label"], StructType.fromDDL("label string, vector binary"), bundle
-    )
-    prototypes: dict[str, np.ndarray] = {}
-    for row in parts.collect():  # a row for each label, task and batch of the bounded sample
-        prototypes[row.label] = prototypes.get(row.label, 0) + np.frombuffer(row.vector, np.float32)
-    return {label: v / max(float(np.linalg.norm(v)), 1e-9) for label, v in sorted(prototypes.items())}
+        for batch in batches:
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                if (vector := text_vector(text.as_py())) is not None:
+                    sums[label] = sums.get(label, np.zeros(DIMENSIONS)) + vector
+        for label, total in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([label]), pa.array([total.tolist()])], ["label", "vector"])
+
+    parts = labelled.mapInArrow(bundle, "label string, vector array<double>")
+    places = parts.select("label", F.posexplode("vector").alias("place", "value"))
+    sums = places.groupBy("label", "place").agg(F.sum("value").alias("value")).groupBy("label")
+    # The driver gets one vector for each label.
+    rows = sums.agg(F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("vector")).collect()
+    bundled = {row.label: np.array(row.vector, np.float32) for row in rows}
+    return {label: v / max(float(np.linalg.norm(v)), 1e-9) for label, v in sorted(bundled.items())}
 
 
 def predict_language(

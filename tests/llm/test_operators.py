@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from lotline.llm import credentials, language, licenses
 from lotline.llm.contamination import contaminated_documents
 from lotline.llm.exact_duplicates import exact_duplicates
@@ -142,6 +143,21 @@ def test_languages_of_held_out_texts(spark, medium):
     assert right > 0.97
 
 
+def test_few_labels_among_many_rows_all_train(spark):
+    labelled = spark.createDataFrame([(f"{w} wort{w}", k) for k in ("de", "xx") for w in "abcdefgh"], "text string, lang string")
+    many = labelled.union(spark.range(1_000_000).selectExpr("'text'", "cast(null as string)"))
+    few, more = language.train_prototypes(labelled), language.train_prototypes(many)
+    assert list(few) == list(more) == ["de", "xx"]
+    assert all(abs(few[k] - more[k]).max() < 1e-6 for k in few)
+
+
+def test_without_labels_only_texts_without_letters_are_dropped(spark, docs):
+    rows = docs.selectExpr("doc_id", "text", "cast(null as string) lang")
+    kept = corpus_pipeline.keep_known_languages(spark, rows, "").collect()
+    want = [i for i, t, _ in ROWS if any(map(str.isalpha, t or ""))]
+    assert sorted((r.doc_id for r in kept), key=str) == sorted(want, key=str)
+
+
 def test_real_texts_score_above_shuffled_ones(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").where("n_chars > 500").select("doc_id", "text")
     mixed = docs.selectExpr("-doc_id - 1 doc_id", "array_join(shuffle(split(text, ' ')), ' ') text")
