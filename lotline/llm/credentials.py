@@ -28,7 +28,8 @@ KINDS = ("assign", "access", "hex", "login", "endpoint", "key")
 _ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOGIN = re.compile(r"(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_id|account)\x20?[:=]\x20?[\"']?[A-Za-z0-9._-]{3,}")
 _ENDPOINT = re.compile(r"(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]+(?::[0-9]+)?")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Z+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+_LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
 #: Characters between two parts of one credential, at most; a blank line ends the scope as well.
 REACH = 200
@@ -87,7 +88,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     if not (access or logins or endpoints):
         return []
     secrets = [x for x in strong if x[1] != 1]
-    keys = weak(_KEY, 5)
+    keys = [x for x in weak(_KEY, 5) if _LETTER.search(text, x[0], x[2]) and _DIGIT.search(text, x[0], x[2])]
     breaks = [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)]
     keys = _near(keys, access + logins + endpoints, breaks, reach)
     return sorted(_near(logins + endpoints, secrets + keys, breaks, reach) + keys)

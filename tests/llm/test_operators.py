@@ -174,6 +174,15 @@ def test_weak_parts_of_credentials_need_each_other():
     assert credentials.scan_text("password: token:abcdefgh")[:3] == (0, 0, 0)
 
 
+@pytest.mark.parametrize("key", ["7dK" * 12, "X9z" * 12, "A7" * 16, "Zx9" * 300, "x" * 500 + "1=="])  # made up for the test
+def test_keys_of_any_length_and_order_are_found(key):
+    assert credentials.scan_text(f"user=somebody {key}")[4] == f"login:0:13,key:14:{14 + len(key)}"
+
+
+def test_runs_without_a_letter_or_a_digit_are_no_keys():
+    assert credentials.scan_text(f"user=somebody {'1234567/' * 5} {'abcdWXYZ' * 5}")[4] == ""
+
+
 def test_notices_are_found_with_words_missing(spark):
     notice = next(iter(licenses.NOTICES)).split()
     texts = [" ".join(notice), " ".join(w for k, w in enumerate(notice) if k % 8), " ".join(notice[:12])]
