@@ -1,11 +1,13 @@
 """SentencePiece encoding and decoding over a relational lattice of pieces.
 
-Texts are cut into units: a word or a run of punctuation, with the space before
-it, or a single other white-space character.  Each distinct unit is segmented
-once.  Its substrings, up to the longest piece, are joined with the table of
-pieces; the matches are the edges of a lattice, grouped by unit and end; and
-Spark's ``aggregate`` folds them, keeping the best path to each character
-(Viterbi).  Texts are then encoded by looking their units up.
+Texts are cut into units between characters that stand side by side in no
+piece, so no piece can cross a cut and the best paths of a text's units make up
+its own.  Each distinct unit is segmented once.  Its substrings, up to the
+longest piece, are joined with the table of pieces; the matches are the edges
+of a lattice, grouped by unit and end; and Spark's ``aggregate`` folds them,
+keeping the best path to each character (Viterbi).  Texts are then encoded by
+looking their units up.  Long units seldom repeat and are segmented where they
+stand.
 
 The model file gives the pieces.  A file of merges holds no probabilities, only
 an order; there a piece counts as likely as its place says by Zipf's law.
@@ -14,11 +16,14 @@ an order; there a piece counts as likely as its place says by Zipf's law.
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
@@ -28,26 +33,86 @@ from lotline.llm.tables import saved
 from lotline.llm.words import _BYTE_VALUES, _POWERS, chunks, mixed, text_bytes
 from lotline.session import ship_package
 
-#: Longer units are cut, so that a lattice stays small whatever the text.
+#: Longer units are segmented in place, so that a lattice and the dictionary stay small whatever the text.
 UNIT_BYTES = 64
 #: At most so many units, the most frequent ones, are sent to all tasks (some 20 bytes each).
 DICTIONARY_UNITS = 4_000_000
 #: Bytes of units whose lattices are made at a time.
 LATTICE_BYTES = 1 << 16
 UNKNOWN_SCORE = -30.0
-#: What a byte belongs to: white space (0), a word (1) or punctuation (2).
-_KINDS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.int8)
+#: Scores are multiples of this, so their sums are exact and ties fall alike wherever a text is cut.
+SCORE_STEP = 2.0**-24
+_PAIR_BITS = 22
+
+
+def _pairs(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the characters before and after each place, from up to two bytes of each."""
+    before, after = data[at - 1].astype(np.uint32), data[at].astype(np.uint32)
+    pairs = before << np.uint32(16) | after << np.uint32(8)
+    pairs |= np.where(before > 127, data[at - 2], 0).astype(np.uint32) << np.uint32(24)
+    pairs |= np.where(after > 127, data[np.minimum(at + 1, len(data) - 1)], 0).astype(np.uint32)
+    return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _PAIR_BITS)
+
+
+class Pairs:
+    """Which two characters stand side by side in a piece.
+
+    Two sets that agree on all the pairs of the pieces: by the bytes that
+    meet, which settles ASCII, and by a hash.  Neither ever lacks a pair.
+    """
+
+    def __init__(self, texts: list[str]) -> None:
+        data, begins = text_bytes(pa.array(texts, pa.string()))
+        at = np.setdiff1d(np.flatnonzero(data & 0xC0 != 0x80), begins)
+        self.bytes = np.zeros((256, 256), bool)
+        self.bytes[data[at - 1], data[at]] = True
+        self.bytes[:, 0x80:0xC0] = True  # within a character
+        self.bytes = self.bytes.reshape(-1)
+        self.hashed = np.zeros(1 << _PAIR_BITS, bool)
+        self.hashed[_pairs(data, at)] = True
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, whether no piece can reach over its start."""
+        cuts = np.ones(len(data), bool)
+        cuts[1:] = ~self.bytes[data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]]
+        beyond = data > 127
+        beyond[1:] |= beyond[:-1].copy()
+        at = np.flatnonzero(beyond & ~cuts & (data & 0xC0 != 0x80))
+        cuts[at] = ~self.hashed[_pairs(data, at)]
+        return cuts
 
 
 @dataclass
 class Pieces:
-    """Pieces by id as bytes, with scores; the ids of single bytes; and the longest piece in characters."""
+    """Pieces by id as bytes, with scores; the ids of single bytes; the longest piece in characters; and their pairs."""
 
     texts: list[str]
     scores: list[float]
     raw: list[bytes]
     byte_ids: np.ndarray
     longest: int
+    pairs: Pairs
+
+    @cached_property
+    def by_text(self) -> dict[str, tuple[float, int]]:
+        return {text: (self.scores[i], i) for i, text in enumerate(self.texts) if text}
+
+    def segment(self, text: str) -> list[int]:
+        """The ids along the best path through a text of any length; of equally good pieces, the shortest wins."""
+        scores, sizes, known = array("d", [0.0]), array("i", [0]), self.by_text
+        for end in range(1, len(text) + 1):
+            best, size = scores[-1] + known.get(text[end - 1], (UNKNOWN_SCORE,))[0], 1
+            for k in range(2, min(self.longest, end) + 1):
+                if (piece := known.get(text[end - k : end])) and scores[end - k] + piece[0] > best:
+                    best, size = scores[end - k] + piece[0], k
+            scores.append(best)
+            sizes.append(size)
+        path, end = [], len(text)
+        while end:
+            piece = text[end - sizes[end] : end]
+            path += [known[piece][1]] if piece in known else self.byte_ids[list(piece.encode())[::-1]].tolist()
+            end -= sizes[end]
+        return path[::-1]
 
 
 def load_pieces(model_file: str) -> Pieces:
@@ -66,7 +131,8 @@ def load_pieces(model_file: str) -> Pieces:
         texts.append(piece.replace("▁", " ") if usable else "")
         raw.append(bytes([int(piece[3:-1], 16)]) if model.is_byte(i) else texts[-1].encode())
         scores.append(-math.log(2 - model.get_score(i)) - 2 if ordered else model.get_score(i))
-    return Pieces(texts, scores, raw, byte_ids, max(map(len, texts)))
+    scores = (np.round(np.array(scores) / SCORE_STEP) * SCORE_STEP).tolist()
+    return Pieces(texts, scores, raw, byte_ids, max(map(len, texts)), Pairs(texts))
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,28 +143,16 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of the texts, where each text begins, where each unit begins, and each unit's hash."""
+def _units(column: pa.Array, pairs: Pairs) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of the texts, where each text begins, where each unit begins, its length and its hash."""
     data, begins = text_bytes(column)
     if not len(data):
-        return data, begins, np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    kinds = _KINDS[data]
-    starts = kinds == 0
-    starts[1:] |= (kinds[1:] != kinds[:-1]) & (data[:-1] != 32)
+        return data, begins, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    starts = pairs.cuts(data)
     starts[begins[:-1][begins[:-1] < len(data)]] = True
     at = np.flatnonzero(starts)
     ends = np.append(at[1:], len(data))
-    if (long := np.flatnonzero(ends - at > UNIT_BYTES)).size:
-        more = []
-        for a, b in zip(at[long].tolist(), ends[long].tolist()):
-            while b - a > UNIT_BYTES:
-                a += UNIT_BYTES
-                while data[a] & 0xC0 == 0x80:  # not within a character
-                    a -= 1
-                more.append(a)
-        at = np.sort(np.concatenate([at, np.array(more, np.int64)]))
-        ends = np.append(at[1:], len(data))
-    return data, begins, at, _hashes(data, at, ends)
+    return data, begins, at, ends - at, _hashes(data, at, ends)
 
 
 def _slices(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -112,18 +166,20 @@ def _slices(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.n
 _COUNTED = pa.schema([("unit", pa.string()), ("n", pa.int64())])
 
 
-def count_units(docs: DataFrame, text_column: str) -> DataFrame:
-    """(unit, n) for each distinct unit of all texts."""
+def count_units(docs: DataFrame, text_column: str, pairs: Broadcast) -> DataFrame:
+    """(unit, n) for each distinct unit of all texts, long ones left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(0)
             for start, stop in chunks(column):
-                data, _, at, hashes = _units(column.slice(start, stop - start))
+                data, _, at, lengths, hashes = _units(column.slice(start, stop - start), pairs.value)
+                short = lengths <= UNIT_BYTES
+                at, lengths, hashes = at[short], lengths[short], hashes[short]
                 if not len(at):
                     continue
                 _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                lengths = np.diff(np.append(at, len(data)))[first]
+                lengths = lengths[first]
                 offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 text = _slices(data, at[first], lengths)
                 units = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text.tobytes()))
@@ -238,7 +294,8 @@ def _dictionary(units: pa.Array, paths: pa.ListArray, pieces: Pieces) -> Diction
     lengths = np.diff(paths.offsets.to_numpy()).astype(np.int64)
     ids = paths.flatten().to_numpy().astype(np.int32)
     begins = np.cumsum(lengths) - lengths
-    hashes = np.concatenate([_units(units.slice(a, b - a))[3] for a, b in chunks(units)])
+    parts = [text_bytes(units.slice(a, b - a)) for a, b in chunks(units)]
+    hashes = np.concatenate([_hashes(data, at[:-1], at[1:]) for data, at in parts])
     spelled, end = [ids], len(ids)
     for k in np.unique(np.repeat(np.arange(len(lengths)), lengths)[ids < 0]).tolist():
         path, unit, done = [], units[k].as_py(), 0
@@ -291,7 +348,8 @@ def encode_texts(
     ship_package(spark, "lotline")
     pieces = load_pieces(model_file)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    segmented = saved(segment_units(count_units(docs, "text"), pieces), "segmented-units")
+    pairs = spark.sparkContext.broadcast(pieces.pairs)
+    segmented = saved(segment_units(count_units(docs, "text", pairs), pieces), "segmented-units")
     frequent, rest = segmented, None
     if segmented.count() > dictionary_units:
         counts = segmented.groupBy("n").agg(F.count(F.lit(1)).alias("units")).orderBy(F.desc("n"))
@@ -307,7 +365,7 @@ def encode_texts(
     known_hashes = spark.sparkContext.broadcast(dictionary)
     decoder = spark.sparkContext.broadcast((pieces, Decoder(pieces)))
     if rest is not None:
-        docs = _with_rest(docs, rest, known_hashes)
+        docs = _with_rest(docs, rest, known_hashes, pairs)
 
     schema = StructType(
         [StructField("id", docs.schema["id"].dataType), *StructType.fromDDL("n_pieces long, piece_ids array<int>, round_trip boolean")]
@@ -317,17 +375,25 @@ def encode_texts(
     def encode(column: pa.Array, others: pa.Array | None) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         """All ids, their number for each text, and which texts they give back."""
         table, (own, read) = known_hashes.value, decoder.value
-        data, begins, at, hashes = _units(column)
+        data, begins, at, sizes, hashes = _units(column, pairs.value)
         if not len(at):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64), [True] * len(column)
+        long = sizes > UNIT_BYTES
         place = np.minimum(np.searchsorted(table.hashes, hashes), len(table.hashes) - 1)
         ids, lengths, firsts = table.ids, table.lengths[place], table.begins[place]
-        if (missing := table.hashes[place] != hashes).any():
+        if (missing := (table.hashes[place] != hashes) & ~long).any():
             joined = pa.Table.from_struct_array(others.flatten())
             more = _dictionary(*_columns(joined.select(["unit", "path"])), own)
             place = np.searchsorted(more.hashes, hashes[missing])
             lengths[missing], firsts[missing] = more.lengths[place], more.begins[place] + len(ids)
             ids = np.concatenate([ids, more.ids])
+        if long.any():
+            _, first, same_unit = np.unique(hashes[long], return_index=True, return_inverse=True)
+            texts = [data[a : a + n].tobytes().decode() for a, n in zip(at[long][first], sizes[long][first])]
+            paths = [np.array(own.segment(text), np.int32) for text in texts]
+            counts = np.array([len(path) for path in paths])
+            lengths[long], firsts[long] = counts[same_unit], (np.cumsum(counts) - counts)[same_unit] + len(ids)
+            ids = np.concatenate([ids, *paths])
         encoded = _slices(ids, firsts, lengths)
         first_units = np.searchsorted(at, begins)
         ends = np.concatenate([[0], np.cumsum(lengths)])[first_units]
@@ -353,7 +419,7 @@ def encode_texts(
     return docs.mapInArrow(run, schema).withColumnRenamed("id", id_column)
 
 
-def _with_rest(docs: DataFrame, rest: DataFrame, dictionary) -> DataFrame:
+def _with_rest(docs: DataFrame, rest: DataFrame, dictionary: Broadcast, pairs: Broadcast) -> DataFrame:
     """Add to each text the units that the dictionary lacks, with their paths."""
     schema = pa.schema([("row", pa.int64()), ("unit", pa.string())])
 
@@ -361,13 +427,13 @@ def _with_rest(docs: DataFrame, rest: DataFrame, dictionary) -> DataFrame:
         for batch in batches:
             for start, stop in chunks(batch.column(1)):
                 part = batch.slice(start, stop - start)
-                data, begins, at, hashes = _units(part.column(1))
+                data, begins, at, sizes, hashes = _units(part.column(1), pairs.value)
                 known = dictionary.value.hashes
-                missing = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] != hashes)
-                ends = np.append(at[1:], len(data))
+                lacks = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] != hashes
+                missing = np.flatnonzero(lacks & (sizes <= UNIT_BYTES))
                 owners = np.searchsorted(begins, at[missing], "right") - 1
                 rows = part.column(0).to_numpy()[owners]
-                units = [data[at[k] : ends[k]].tobytes().decode() for k in missing.tolist()]
+                units = [data[at[k] : at[k] + sizes[k]].tobytes().decode() for k in missing.tolist()]
                 yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(units, pa.string())], schema=schema)
 
     # Equal texts lack the same units, so the text's hash is key enough.

@@ -12,7 +12,7 @@ from lotline.llm.contamination import contaminated_documents
 from lotline.llm.exact_duplicates import exact_duplicates
 from lotline.llm.likelihood import score_texts
 from lotline.llm.near_duplicates import near_duplicates
-from lotline.llm.pieces import encode_texts
+from lotline.llm.pieces import encode_texts, load_pieces
 from lotline.llm.queries import piece_model
 from lotline.llm.repeats import remove_repeats
 from lotline.llm.sharding import shard_documents
@@ -136,6 +136,31 @@ def test_pieces_read_back_with_and_without_a_full_dictionary(docs):
     assert whole == part and all(same for _, _, same in whole)
 
 
+def test_pieces_match_a_pass_over_the_whole_text(spark):
+    pieces = load_pieces(piece_model())
+    known = {t: (pieces.scores[i], i) for i, t in enumerate(pieces.texts) if t}
+    code = "def f(x):\n        if x:\n\t\treturn  'a.b'  # it's 1,000.00 www.example.com/index.html\n\n\n" + " " * 7 + "x = [[0]]" + " " * 100
+    texts = [*(t for t in TEXTS if t), code, " " * 7, "a" + " " * 33 + "b", "漢字かな交じり文" * 20, "abcDEF123" * 40, "=" * 200, "Привет,  мир…"]
+    want = []
+    for text in texts:
+        best = [(0.0, [])]
+        paths = [None] * (len(text) + 1)
+        for end in range(1, len(text) + 1):
+            ways = [(best[end - k][0] + known[text[end - k : end]][0], -k) for k in range(1, min(end, pieces.longest) + 1) if text[end - k : end] in known]
+            score, k = max(ways, default=(best[end - 1][0] - 30, -1))
+            best.append((score, None))
+            paths[end] = -k
+        ids, end = [], len(text)
+        while end:
+            piece = text[end - paths[end] : end]
+            ids = ([known[piece][1]] if piece in known else [int(pieces.byte_ids[b]) for b in piece.encode()]) + ids
+            end -= paths[end]
+        want.append(ids)
+    got = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), piece_model()).orderBy("doc_id").collect()
+    assert [r.piece_ids for r in got] == want and all(r.round_trip for r in got)
+    assert len(want[len(texts) - 6]) < 7  # a run of seven spaces
+
+
 def test_languages_of_held_out_texts(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").withColumn("test", language.held_out(language.F.col("doc_id")))
     found = language.predict_language(docs.where("test"), language.train_prototypes(docs.where("not test")))
