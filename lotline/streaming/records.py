@@ -4,8 +4,8 @@ Records are read as a stream in arrival order and counted per extract
 month with a stateful streaming aggregation.  No watermark is set: a record
 may arrive months after its dates and must still count, and the state is one
 small row per (dataset, month), so it never needs expiring.  Each batch
-writes the complete report; months that become flagged are re-extracted from
-the records received so far.
+writes the complete report; months that got late records in it are
+re-extracted from the records received so far.
 """
 
 from __future__ import annotations
@@ -34,12 +34,17 @@ def dataset_months(records: DataFrame) -> DataFrame:
     return listing.unionByName(sold)
 
 
+def _late_rows(report: DataFrame) -> dict[tuple[str, str], int]:
+    """The number of late rows of each flagged month."""
+    return {(r["dataset"], r["period"]): r["late_rows"] for r in report.where("needs_refresh").collect()}
+
+
 def late_records_stream(records: DataFrame, out: StreamOutput, refresh: Refresh | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Count rows and late rows per dataset and month as records arrive.
 
-    ``refresh`` is called with the (dataset, period) pairs that became
-    flagged in a batch, to re-extract them.
+    ``refresh`` is called with the (dataset, period) pairs that got late
+    records in a batch, to re-extract them.
     """
     per = dataset_months(records)
     late = F.col("received_at") >= next_month_instant_utc(F.col("d"))
@@ -51,16 +56,12 @@ def late_records_stream(records: DataFrame, out: StreamOutput, refresh: Refresh
         report = batch.withColumn("needs_refresh", F.col("late_rows") > 0)
         report.write.mode("overwrite").parquet(_batch_path(out, "report", batch_id))
         earlier = _read_batches(spark, out, "report")
-        flagged_before: set[tuple[str, str]] = set()
-        if earlier is not None and batch_id > 0:
-            prev = earlier.where(F.col("batch_id") == batch_id - 1).where("needs_refresh")
-            flagged_before = {(r["dataset"], r["period"]) for r in prev.select("dataset", "period").collect()}
-        now = {(r["dataset"], r["period"]) for r in report.where("needs_refresh").select("dataset", "period").collect()}
-        newly = sorted(now - flagged_before)
-        spark.createDataFrame(newly, "dataset string, period string").write.mode("overwrite") \
+        before = _late_rows(earlier.where(F.col("batch_id") == batch_id - 1)) if earlier is not None else {}
+        grown = sorted(month for month, n in _late_rows(report).items() if n > before.get(month, 0))
+        spark.createDataFrame(grown, "dataset string, period string").write.mode("overwrite") \
             .parquet(_batch_path(out, "refreshed", batch_id))
-        if refresh is not None and newly:
-            refresh(spark, newly, batch_id)
+        if refresh is not None and grown:
+            refresh(spark, grown, batch_id)
 
     w = counts.writeStream.outputMode("complete").foreachBatch(handle) \
         .option("checkpointLocation", out.checkpoint)
