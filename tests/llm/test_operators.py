@@ -7,7 +7,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from lotline.llm import credentials, language, licenses
+from lotline.llm import credentials, language, licenses, likelihood
 from lotline.llm.contamination import contaminated_documents
 from lotline.llm.exact_duplicates import exact_duplicates
 from lotline.llm.likelihood import score_texts
@@ -191,6 +191,13 @@ def test_real_texts_score_above_shuffled_ones(spark, medium):
     assert means.a > means.b
 
 
+def test_every_text_trains_the_network(spark):
+    for k in range(6):
+        docs = spark.createDataFrame([(f"some words {k}",)], "text string")
+        vocabulary = likelihood.build_vocabulary(likelihood.count_words(docs, "text"))
+        assert (likelihood.train_network(docs, "text", vocabulary).weights != likelihood.Network().weights).any()
+
+
 def test_weak_parts_of_credentials_need_each_other():
     key, login = "Zx9" * 12, "user=somebody"  # made up for the test
     assert credentials.scan_text(key)[4] == credentials.scan_text(login)[4] == ""
