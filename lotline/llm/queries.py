@@ -18,10 +18,13 @@ from lotline.llm.credentials import scan_secrets
 from lotline.llm.licenses import scan_licenses
 from lotline.llm.likelihood import score_texts
 from lotline.llm.near_duplicates import near_duplicates
+from lotline.llm.negatives import hard_negatives
 from lotline.llm.pieces import encode_texts
 from lotline.llm.repeats import remove_repeats
 from lotline.llm.sharding import shard_documents
-from lotline.llm.tables import benchmark, documents
+from lotline.llm.tables import benchmark, documents, embeddings, saved
+from lotline.llm.vectors import is_whole, scaled
+from lotline.llm.whitening import fit_whitening, identity_error
 
 SHARDS = 40
 
@@ -81,3 +84,34 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that earlier ones have."""
     return remove_repeats(documents(spark, tables_dir))
+
+
+def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred, against all others; a seventh of the labels is moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = embeddings(spark, tables_dir).where(is_whole("embedding"))
+    rows = rows.select("vec_id", moved.alias("label"), scaled("embedding", 256).alias("vector"))
+    return hard_negatives(rows, F.col("vec_id") % 100 == 0, "vec_id", "label", "vector")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight leading components of every embedding, uncorrelated and of unit variance.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared
+    number of rows; null if it does not fit into 64 bits.
+    """
+    rows = embeddings(spark, tables_dir).where(is_whole("embedding")).select("vec_id", scaled("embedding", 1024, 100_000).alias("x"))
+    fit = fit_whitening(rows, "x", 8)
+    if not fit:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    count, sums = F.lit(fit.count), F.array(*[F.lit(s).cast("long") for s in fit.sums])
+    difference = lambda x, s: F.try_subtract(F.try_multiply(count.cast("long"), F.coalesce(x, F.lit(0))), s)
+    squares = F.transform(F.zip_with("x", sums, difference), lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    whitened = saved(rows.select("vec_id", deviation.alias("deviation"), fit.apply("x").alias("components")), "whitened")
+    error = identity_error(whitened, "components", len(fit.variances))
+    explained = F.array(*map(F.lit, fit.explained))
+    return whitened.select("vec_id", "deviation", F.posexplode("components").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), count.cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
