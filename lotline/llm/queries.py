@@ -19,6 +19,7 @@ from lotline.llm.licenses import scan_licenses
 from lotline.llm.likelihood import score_texts
 from lotline.llm.near_duplicates import near_duplicates
 from lotline.llm.negatives import hard_negatives
+from lotline.llm.passages import remove_passages
 from lotline.llm.pieces import encode_texts
 from lotline.llm.repeats import remove_repeats
 from lotline.llm.sharding import shard_documents
@@ -86,6 +87,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(documents(spark, tables_dir))
 
 
+def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of fifty words that earlier ones have."""
+    found = remove_passages(documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives for one embedding in a hundred, against all others; a seventh of the labels is moved on by one."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))

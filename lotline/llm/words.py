@@ -33,6 +33,8 @@ def byte_values(separators: bytes, fold_case: bool = True) -> np.ndarray:
 
 #: Words between white space.
 SPACED = byte_values(bytes([32, *range(9, 14)]))
+#: The same, with A-Z apart from a-z.
+SPACED_CASED = byte_values(bytes([32, *range(9, 14)]), fold_case=False)
 #: Words of digits, ASCII letters and characters beyond ASCII.
 ALPHANUMERIC = byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -77,6 +79,17 @@ class Words:
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash for each run of ``size`` words within a text, and its first word's place among all words."""
+        n = len(self.hashes)
+        if n < size:
+            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        up, down = _POWERS.upto(n)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self.hashes * up[:n])])
+        owners = self.owners
+        at = np.flatnonzero(owners[: n - size + 1] == owners[size - 1 :])
+        return mixed((sums[at + size] - sums[at]) * down[at]), at
+
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column, and where each text begins; null is empty."""
