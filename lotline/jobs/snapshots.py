@@ -15,6 +15,7 @@ from lotline.functions.text import base_name, null_token, parses_as
 from lotline.layouts import LISTING, SOLD, type_map_column
 from lotline.operators.profiles import cells_long, inferred_types, token_counts, widen
 from lotline.plans.combine import CATEGORY_COLUMN, LISTING_FILES, RESIDENTIAL, SOLD_FILES, aligned_pairs, stack_by_name
+from lotline.session import stored
 from lotline.sources.csv_records import (
     cell_map,
     data_records,
@@ -49,6 +50,11 @@ def _dataset_files() -> Column:
     return name.rlike(glob_regex(SOLD_FILES.pattern)) | name.rlike(glob_regex(LISTING_FILES.pattern))
 
 
+def _header_table(headers: DataFrame) -> DataFrame:
+    """The parsed headers, stored: each is parsed once, not again for every name that a plan takes from it."""
+    return stored(headers.select("file_path", "folder", "names"), "headers")
+
+
 # ---------------------------------------------------------------- reading
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,15 +126,16 @@ def source_order(spark: SparkSession, tables_dir: str, bucket_records: int = 1 <
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column, the type a whole-file reader would infer from all its cells."""
-    f = outside_rejects(F.col("file_path")) & _dataset_files()
-    headers, data = _parsed(spark, tables_dir, f)
+    recs = _records(spark, tables_dir)
+    headers = _header_table(file_headers(recs).where(outside_rejects(F.col("file_path")) & _dataset_files()))
+    data = fail_on_long_records(with_header(data_records(recs), headers.select("file_path", "names")))
     return inferred_types(headers, data).select("file_path", "column_name", "inferred_type")
 
 
 def union_widen_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per board folder and column, the common inferred type over the folder's sold files."""
     recs = _records(spark, tables_dir)
-    headers = select_files(file_headers(recs), SOLD_FILES.pattern, "_filled", is_board_folder(F.col("folder")))
+    headers = _header_table(select_files(file_headers(recs), SOLD_FILES.pattern, "_filled", is_board_folder(F.col("folder"))))
     data = fail_on_long_records(with_header(data_records(recs), headers.select("file_path", "names")))
     types = inferred_types(headers, data).join(headers.select("file_path", "folder"), "file_path")
     return types.groupBy("folder", "column_name").agg(
