@@ -7,10 +7,25 @@ Each function takes a Spark session and the folder holding the landed tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline import tables
-from lotline.plans.combine import LISTING_FILES, SOLD_FILES, Dataset, combine, run_counts
-from lotline.session import run_folder
+from lotline.functions.text import base_name
+from lotline.layouts import type_map_column
+from lotline.operators.ranks import medians
+from lotline.plans.combine import (
+    DATASETS,
+    LISTING_FILES,
+    RESIDENTIAL,
+    SOLD_FILES,
+    Dataset,
+    aligned_pairs,
+    combine,
+    run_counts,
+    stack_by_name,
+    typed_cell,
+)
+from lotline.session import run_folder, stored
 
 
 def _combine(spark: SparkSession, tables_dir: str, dataset: Dataset, out_dir: str | None) -> DataFrame:
@@ -51,3 +66,32 @@ def combine_sold_legacy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     records = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
     return legacy_combine(spark, records, SOLD_FILES, run_folder(spark, "legacy-sold"))
+
+
+def combined_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder, dataset and field of the combined residential files: how often it is filled, and its values.
+
+    Values are compared by the field's type.  They are counted once for each
+    distinct text, and everything else follows from these counts, so no field
+    is ever gathered.
+    """
+    records, layouts = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS), tables.layouts(spark, tables_dir)
+    groups = ["folder", "dataset", "field"]
+    counts = None
+    for dataset in DATASETS.values():
+        types = layouts.types(dataset.layout)
+        stacked, names = stack_by_name(records, dataset)
+        cells = stacked.where(F.col("category") == RESIDENTIAL).join(names, "folder").select(
+            "folder", F.lit(dataset.name).alias("dataset"), F.inline(aligned_pairs(F.col("folder_names"), F.col("cells"))))
+        typed = cells.withColumn("value", typed_cell(F.col("cell"), F.col("field"), types))
+        kind = F.try_element_at(type_map_column(types), base_name(F.col("field")))
+        found = typed.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("n")).withColumn("kind", kind)
+        counts = found if counts is None else counts.unionByName(found)
+    number = lambda kind: F.when(F.col("kind") == kind, F.col("value").try_cast(kind)).alias(kind)
+    counts = stored(counts.select(*groups, "value", "n", number("bigint"), number("double")), "value-counts")
+    order = F.when(F.col("value").isNotNull(), F.struct("bigint", "double", "value"))
+    profile = counts.groupBy(*groups).agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"), F.min_by("value", order).alias("smallest"), F.max_by("value", order).alias("largest"))
+    middle = [medians(counts.where(F.col(kind).isNotNull()), groups, kind) for kind in ("bigint", "double")]
+    return profile.join(middle[0].unionByName(middle[1]), groups, "left")

@@ -35,6 +35,7 @@ from lotline.sources.csv_records import (
     folder_of,
     glob_regex,
     is_board_folder,
+    is_data,
     select_files,
     with_header,
 )
@@ -217,7 +218,7 @@ def _stored_over(df: DataFrame, path: str) -> DataFrame:
 def _row_counts(records: DataFrame, names: DataFrame, dataset: Dataset, kept: DataFrame) -> DataFrame:
     """Per folder of ``names``: data rows of the dataset's files, counted without parsing them, and kept rows."""
     path = F.col("file_path")
-    rows = records.where((F.col("record_no") > 0) & (F.col("text") != "")).where(
+    rows = records.where(is_data(records)).where(
         file_name_of(path).rlike(glob_regex(dataset.pattern)) & ~path.contains(FILLED_MARKER)
     )
     before = rows.groupBy(folder_of(path).alias("folder")).agg(F.count(F.lit(1)).alias("rows_before"))

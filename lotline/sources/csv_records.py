@@ -1,29 +1,45 @@
 """Monthly CSV snapshots as a table of records.
 
-A snapshot folder is handled as a DataFrame of CSV records
-``(file_path, record_no, text)``: ``record_no`` 0 is a file's header, the
-data records follow in file order, and ``text`` is one record without its
-line end (quoted cells may hold line breaks).  ``read_csv_files`` builds that
-table from real files; landed copies of it can be read directly.
-
-Working on records instead of ``spark.read.csv`` is what lets every file keep
-its own header: Spark's CSV reader applies one positional schema to all files
-of a scan, so a reordered header would silently put values in the wrong
-columns.  Here each record is joined to its own file's header by name.
+A snapshot folder is handled as a DataFrame of CSV records: ``record_no`` 0 is
+a file's header, the data records follow in file order.  Landed copies of
+files hold ``(file_path, record_no, text)``, where ``text`` is one record
+without its line end (quoted cells may hold line breaks).  ``read_csv_files``
+reads real files as ``(file_path, record_no, cells)``.  All jobs take either.
+
+Working on records is what lets every file keep its own header: Spark's CSV
+reader applies one positional schema to all files of a scan, so a reordered
+header would silently put values in the wrong columns.  Here each record is
+joined to its own file's header by name.
 """
 
 from __future__ import annotations
 
+import csv
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lotline.functions.text import dedupe_names, parse_csv_record
+from lotline.session import stored
 
 FILLED_MARKER = "_filled"
 REJECTS_SUFFIX = "_rejects"
 
+#: Cells as they stand in the file: outer spaces stay, quotes are doubled inside quotes.
+CELL_OPTIONS = {
+    "header": "false",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "columnPruning": "false",
+    "encoding": "UTF-8",
+}
+WITH_BREAKS = {"multiLine": "true", "lineSep": "\n"}
+
 
 def glob_regex(pattern: str) -> str:
     """A Java regex for a file-name glob: ``*`` is any run without ``/``, ``?`` one char."""
@@ -48,6 +64,17 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
+def cells_of(records: DataFrame) -> Column:
+    """A record's cells: as the CSV reader gave them, or parsed from its landed text."""
+    return F.col("cells") if "cells" in records.columns else parse_csv_record(F.col("text"))
+
+
+def is_data(records: DataFrame) -> Column:
+    """Data records that are not blank, told without parsing them."""
+    filled = F.lit(True) if "cells" in records.columns else F.col("text") != ""
+    return (F.col("record_no") > 0) & filled
+
+
 def file_headers(records: DataFrame) -> DataFrame:
     """One row per file: folder, file_name, raw header cells and addressable names.
 
@@ -60,7 +87,7 @@ def file_headers(records: DataFrame) -> DataFrame:
             "file_path",
             folder_of(F.col("file_path")).alias("folder"),
             file_name_of(F.col("file_path")).alias("file_name"),
-            parse_csv_record(F.col("text")).alias("header"),
+            cells_of(records).alias("header"),
         )
         .withColumn("names", dedupe_names(F.col("header")))
         .withColumn("header_cells", F.size("header"))
@@ -69,9 +96,7 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame) -> DataFrame:
     """Data records (record_no > 0) that are not empty, with their parsed cells."""
-    return records.where((F.col("record_no") > 0) & (F.col("text") != "")).select(
-        "file_path", "record_no", parse_csv_record(F.col("text")).alias("cells")
-    )
+    return records.where(is_data(records)).select("file_path", "record_no", cells_of(records).alias("cells"))
 
 
 def is_board_folder(folder: Column) -> Column:
@@ -176,22 +201,70 @@ def folder_names(headers: DataFrame) -> DataFrame:
     )
 
 
+_BAD = "_malformed"
+
+
+def _survey(spark: SparkSession, root: str, options: dict) -> list:
+    """Per file: its path, first line, and whether quoted cells hold line breaks, there and anywhere.
+
+    A quoted line break leaves an odd number of quotes on the lines around it.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    order = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("id"))
+    lines = spark.read.options(**options).text(root).select(
+        F.col("_metadata.file_path").alias("path"), order.alias("order"), "value", (quotes % 2 == 1).alias("open"))
+    first = F.min_by(F.struct("value", "open"), "order")
+    return lines.groupBy("path").agg(first.alias("first"), F.bool_or("open").alias("breaks")).collect()
+
+
+def _decoded(path: Column) -> Column:
+    """A file's path as the file system shows it; a plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_csv_files(spark: SparkSession, root: str, glob: str = "**/*.csv") -> DataFrame:
-    """Read real CSV files below ``root`` into the records table.
+    """Read real CSV files below ``root`` as records (file_path, record_no, cells).
 
-    Each file is read whole by one task (a CSV with quoted line breaks cannot
-    be split safely) and cut into records at line ends outside quotes.
-    ``file_path`` is relative to ``root``, e.g. ``b007/Sold202602.csv``.
+    ``record_no`` 0 is a file's header; the others follow in file order, blank
+    lines left out.  ``file_path`` is relative to ``root``, e.g.
+    ``b007/Sold202602.csv``.  A glob without ``**/`` stays directly in ``root``.
+
+    Spark's CSV reader does the reading.  It needs the number of columns, so
+    files with headers of the same width are one scan.  Large files are split
+    between tasks, except where quoted cells hold line breaks; such a file is
+    read by one task, record by record.  The records are stored once, as
+    every use of them needs each file's header as well.
     """
-    raw = (
-        spark.read.text(root, wholetext=True, recursiveFileLookup=glob.startswith("**"),
-                        pathGlobFilter=glob.split("/")[-1])
-        .select(F.url_decode(F.col("_metadata.file_path")).alias("path"), F.col("value"))
-    )
-    record = r'((?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n])*+)(?:\r\n|\n|\r|$)'
-    # The pattern's last match is always the empty one at the end of the text.
-    recs = F.regexp_extract_all(F.col("value"), F.lit(record), 1)
-    out = raw.select("path", F.posexplode(F.slice(recs, 1, F.size(recs) - 1)).alias("record_no", "text"))
+    options = {"pathGlobFilter": glob.split("/")[-1], "recursiveFileLookup": str(glob.startswith("**")).lower()}
+    scans: dict[tuple[int, bool], list[str]] = {}
+    for r in _survey(spark, root, options):
+        path = re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(r["path"]))
+        if r["first"]["open"]:  # the header itself holds a line break
+            width = len(spark.read.options(**CELL_OPTIONS, **WITH_BREAKS).csv(path).columns)
+        else:
+            width = len(next(csv.reader([r["first"]["value"]]), [])) or 1
+        scans.setdefault((width, r["breaks"]), []).append(path)
+    found = spark.createDataFrame([], "path string, start long, id long, cells array<string>")
+    for (width, breaks), paths in sorted(scans.items()):
+        names = [f"c{i}" for i in range(width)]
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in [*names, _BAD]])
+        rows = (
+            spark.read.options(**CELL_OPTIONS, **(WITH_BREAKS if breaks else {}), columnNameOfCorruptRecord=_BAD)
+            .schema(schema).csv(paths)
+        )
+        if breaks:
+            # Lines end at their LF, which keeps each CR within quotes; the one before the LF is left at the last cell.
+            rows = rows.withColumns({c: F.regexp_replace(c, r"\r?\n?$", "") for c in (names[-1], _BAD)})
+        # Records with more or fewer cells than the header come with their text.
+        cells = F.when(F.col(_BAD).isNull(), F.array(*[F.coalesce(F.col(n), F.lit("")) for n in names])) \
+            .otherwise(parse_csv_record(F.col(_BAD)))
+        rows = rows.where(~F.col(_BAD).eqNullSafe(""))  # blank lines
+        found = found.union(rows.select("_metadata.file_path", "_metadata.file_block_start", F.lit(0), cells))
+    found = stored(found.withColumn("id", F.monotonically_increasing_id()), "csv-records")
+    splits = found.groupBy("path", "start").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "start", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    rel = F.regexp_replace(F.col("path"), "^.*?" + re.escape(base) + "/", "")
-    return out.select(rel.alias("file_path"), F.col("record_no").cast("bigint"), "text")
+    relative = F.regexp_replace(_decoded(F.col("path")), "^.*?" + re.escape(base) + "/", "")
+    return found.join(splits, ["path", "start"]).select(
+        relative.alias("file_path"), (F.col("id") - F.col("first") + F.col("before")).alias("record_no"), "cells")

@@ -110,3 +110,9 @@ def slice_start(slice_col: Column | str = "slice") -> Column:
     """The first date of a ``yyyy-mm-dd/yyyy-mm-dd`` slice."""
     s = F.col(slice_col) if isinstance(slice_col, str) else slice_col
     return F.to_date(F.substring_index(s, "/", 1), "yyyy-MM-dd")
+
+
+def slice_end(slice_col: Column | str = "slice") -> Column:
+    """The second date of a ``yyyy-mm-dd/yyyy-mm-dd`` slice, the first one after it."""
+    s = F.col(slice_col) if isinstance(slice_col, str) else slice_col
+    return F.to_date(F.substring_index(s, "/", -1), "yyyy-MM-dd")

@@ -165,8 +165,8 @@ def page_body(body):
 NEXT = "@odata.nextLink"
 
 
-def chains(tables_dir: str):
-    """Follow every slice's links one hop at a time.
+def chains(tables_dir: str, pick=max):
+    """Follow every slice's links one hop at a time, through the latest (or earliest) fetch of each URL.
 
     Returns {(source, feed, slice): (fetches, failed, [page rows on chain], complete)}.
     """
@@ -181,10 +181,9 @@ def chains(tables_dir: str):
             if p["status"] != 200:
                 continue
             cur = best.get(p["request_url"])
-            if cur is None or (p["fetched_at"], p["page_id"]) > (cur["fetched_at"], cur["page_id"]):
-                best[p["request_url"]] = p
+            best[p["request_url"]] = pick((q for q in (cur, p) if q), key=lambda q: (q["fetched_at"], q["page_id"]))
         firsts = [p for p in ps if p["page_no"] == 1]
-        start = max(firsts, key=lambda p: (p["fetched_at"], p["page_id"]))["request_url"] if firsts else None
+        start = pick(firsts, key=lambda p: (p["fetched_at"], p["page_id"]))["request_url"] if firsts else None
         chain, seen, complete, url = [], set(), False, start
         while url is not None and url in best and url not in seen:
             seen.add(url)

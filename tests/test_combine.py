@@ -1,4 +1,7 @@
 import os
+import re
+import statistics
+from collections import defaultdict
 
 import pytest
 
@@ -45,3 +48,25 @@ def test_combine_fails_without_files(spark, small):
     records = tables.table(spark, small, tables.SNAPSHOT_ROWS).where(F.lit(False))
     with pytest.raises(FileNotFoundError):
         combine(spark, records, tables.layouts(spark, small), SOLD_FILES)
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_profile_of_the_combined_fields(spark, data_root, tables_name):
+    d = os.path.join(data_root, tables_name)
+    want = set()
+    for dataset, pattern in (("sold", "Sold*.csv"), ("listing", "Listing*.csv")):
+        types = {}
+        for field, kind in oracles.layouts(d)[dataset]:
+            types.setdefault(field, kind)
+        columns = defaultdict(list)
+        for folder, _path, _no, field, value in oracles.combine(d, pattern, dataset):
+            columns[(folder, field)].append(value)
+        for (folder, field), values in columns.items():
+            kind = types.get(re.sub(r"\.[0-9]+$", "", field), "string")
+            typed = {v: oracles.parse_typed(v, kind) for v in values if v is not None}
+            filled = [typed[v] for v in values if v is not None]
+            order = sorted(typed, key=typed.get)
+            median = float(statistics.median(filled)) if filled and kind in ("double", "bigint") else None
+            want.add((folder, dataset, field, len(values), len(filled), len(order), *((order[0], order[-1]) if order else (None, None)), median))
+    got = [tuple(r) for r in jobs.combined_field_profile(spark, d).collect()]
+    assert len(got) == len(want) and set(got) == want
