@@ -4,6 +4,9 @@ import os
 
 import pytest
 
+from lotline import tables
+from lotline.plans.combine import SOLD_FILES
+from lotline.plans.csv_folder import combine_csv_folder, read_combined
 from lotline.sources.csv_records import read_csv_files
 
 from tests import oracles
@@ -63,3 +66,40 @@ def test_large_files_are_split_and_keep_their_order(spark, scratch):
         assert read(spark, scratch) == records_of(files)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+# Made up for the test: drifting headers, repeats, quotes and line breaks.
+FOLDER = {
+    "Sold202601.csv": ["City,PropertyType,ClosePrice", '" A, ""x""\r\nb",Residential,5', "B,Land,6", "B,Residential,7", "B,Residential,7"],
+    "Sold202602.csv": ["ClosePrice,PropertyType,Extra,City", "8,Residential,e,C", "9,Residential"],
+    "Sold202512_filled.csv": ["City,PropertyType", "X,Residential"],
+    "combined_sold.csv": ["City,PropertyType", "Y,Residential"],
+    "older/Sold202401.csv": ["City,PropertyType", "Z,Residential"],
+}
+
+
+def test_a_folder_combines_in_order_and_again(spark, small, scratch):
+    write_files(scratch, FOLDER)
+    lay, path = tables.layouts(spark, small), f"{scratch}/Sold_all.csv"
+    for _ in range(2):  # the second run replaces the first and doesn't read it
+        run = combine_csv_folder(spark, scratch, SOLD_FILES, lay, path)
+        assert (run.rows_before, run.rows_after) == (6, 5)
+    rows = {}
+    for r in read_combined(spark, path).collect():
+        rows.setdefault(r.row_no, {})[r.field] = r.value
+    cells = [(' A, "x"\r\nb', "5.0", None), ("B", "7.0", None), ("B", "7.0", None), ("C", "8.0", "e"), (None, "9.0", None)]
+    assert rows == {i: {"City": c, "PropertyType": "Residential", "ClosePrice": p, "Extra": e} for i, (c, p, e) in enumerate(cells, 1)}
+
+    run = combine_csv_folder(spark, scratch, SOLD_FILES, lay, path, category="Castle")
+    assert run.rows_after == 0 and read_combined(spark, path).collect() == []
+    files = [f for f in os.listdir(path) if f.endswith(".csv")]
+    assert [open(f"{path}/{f}").read().strip() for f in files] == ["City,PropertyType,ClosePrice,Extra"]
+
+
+def test_a_folder_without_files_and_a_long_record_fail(spark, small, scratch):
+    lay = tables.layouts(spark, small)
+    write_files(scratch, {"a/Listing202601.csv": ["City,PropertyType"], "b/Sold202601.csv": ["City,PropertyType", "a,Residential,"]})
+    with pytest.raises(FileNotFoundError):
+        combine_csv_folder(spark, f"{scratch}/a", SOLD_FILES, lay, f"{scratch}/out")
+    with pytest.raises(Exception, match="more cells than its header"):
+        combine_csv_folder(spark, f"{scratch}/b", SOLD_FILES, lay, f"{scratch}/out")
