@@ -2,12 +2,13 @@
 
 Texts are cut into units between characters that stand side by side in no
 piece, so no piece can cross a cut and the best paths of a text's units make up
-its own.  Each distinct unit is segmented once.  Its substrings, up to the
-longest piece, are joined with the table of pieces; the matches are the edges
-of a lattice, grouped by unit and end; and Spark's ``aggregate`` folds them,
-keeping the best path to each character (Viterbi).  Texts are then encoded by
-looking their units up.  Long units seldom repeat and are segmented where they
-stand.
+its own.  A task segments each distinct unit of its texts once.  The unit's
+substrings, up to the longest piece, are joined with the table of pieces; the
+matches are the edges of a lattice, grouped by unit and end; and Spark's
+``aggregate`` folds them, keeping the best path to each character (Viterbi).
+In the task's stream of rows the units go before the texts that have them, so
+that the paths are there when a text is put together.  Nothing is shuffled or
+sent to the driver.  Long units seldom repeat and are segmented where they stand.
 
 The model file gives the pieces.  A file of merges holds no probabilities, only
 an order; there a piece counts as likely as its place says by Zipf's law.
@@ -23,20 +24,18 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lotline.llm.tables import saved
 from lotline.llm.words import _BYTE_VALUES, _POWERS, chunks, mixed, text_bytes
 from lotline.session import ship_package
 
 #: Longer units are segmented in place, so that a lattice and the dictionary stay small whatever the text.
 UNIT_BYTES = 64
-#: At most so many units, the most frequent ones, are sent to all tasks (some 20 bytes each).
-DICTIONARY_UNITS = 4_000_000
+#: A task forgets the paths of units when it has met so many of them (some 50 bytes each), and begins anew.
+UNITS_KEPT = 1_000_000
 #: Bytes of units whose lattices are made at a time.
 LATTICE_BYTES = 1 << 16
 UNKNOWN_SCORE = -30.0
@@ -163,39 +162,7 @@ def _slices(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.n
     return values[np.repeat(begins - (ends - lengths), lengths) + np.arange(ends[-1])]
 
 
-_COUNTED = pa.schema([("unit", pa.string()), ("n", pa.int64())])
-
-
-def count_units(docs: DataFrame, text_column: str, pairs: Broadcast) -> DataFrame:
-    """(unit, n) for each distinct unit of all texts, long ones left out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(0)
-            for start, stop in chunks(column):
-                data, _, at, lengths, hashes = _units(column.slice(start, stop - start), pairs.value)
-                short = lengths <= UNIT_BYTES
-                at, lengths, hashes = at[short], lengths[short], hashes[short]
-                if not len(at):
-                    continue
-                _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-                lengths = lengths[first]
-                offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                text = _slices(data, at[first], lengths)
-                units = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(text.tobytes()))
-                yield pa.RecordBatch.from_arrays([units, pa.array(n)], schema=_COUNTED)
-
-    counted = docs.select(text_column).mapInArrow(run, from_arrow_schema(_COUNTED))
-    return counted.groupBy("unit").agg(F.sum("n").alias("n"))
-
-
-_LATTICE = pa.schema(
-    [
-        ("unit", pa.string()),
-        ("n", pa.int64()),
-        ("ends", pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64()), ("id", pa.int32())])))),
-    ]
-)
+_ENDS = pa.list_(pa.list_(pa.struct([("start", pa.int32()), ("score", pa.float64()), ("id", pa.int32())])))
 
 
 class PieceTable:
@@ -213,9 +180,10 @@ class PieceTable:
     def edges(self, units: pa.Array) -> pa.ListArray:
         """For each unit, and each of its characters, the pieces that end there: where they start, score and id.
 
-        A character that is no piece has an edge with the id -1.
+        A character that is no piece has an edge with its code point's complement as id.
         """
         data, begins = text_bytes(units)
+        codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.int32)
         chars = np.flatnonzero(data & 0xC0 != 0x80)
         firsts = np.searchsorted(chars, begins)
         own_first = np.repeat(firsts[:-1], np.diff(firsts))
@@ -229,10 +197,10 @@ class PieceTable:
         known = self.hashes[place] == hashes
         found = known | (back == 0)
         last, start, place, known = last[found], start[found], place[found], known[found]
-        scores, ids = np.where(known, self.scores[place], UNKNOWN_SCORE), np.where(known, self.ids[place], np.int32(-1))
+        scores, ids = np.where(known, self.scores[place], UNKNOWN_SCORE), np.where(known, self.ids[place], ~codes[last])
         edges = pa.StructArray.from_arrays(
             [pa.array((start - own_first[last]).astype(np.int32)), pa.array(scores), pa.array(ids)],
-            fields=list(_LATTICE.field("ends").type.value_type.value_type),
+            fields=list(_ENDS.value_type.value_type),
         )
         by_end = pa.ListArray.from_arrays(pa.array(np.searchsorted(last, np.arange(len(chars) + 1)).astype(np.int32)), edges)
         return pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), by_end)
@@ -257,60 +225,31 @@ def _best_path(ends: Column) -> Column:
     return F.aggregate(ends, start, step, lambda reached: F.element_at(reached, -1)["ids"])
 
 
-def segment_units(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """(unit, n, path) with the piece ids of each distinct unit's best segmentation.
-
-    A unit's edges are found where the unit is, in batches, so they are grouped
-    from the start and none is shuffled.
-    """
-    # As large as the model's vocabulary, whatever the corpus.
-    table = units.sparkSession.sparkContext.broadcast(PieceTable(pieces))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in chunks(batch.column(0), LATTICE_BYTES):
-                part = batch.slice(start, stop - start)
-                edges = table.value.edges(part.column(0))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), edges], schema=_LATTICE)
-
-    lattice = units.select("unit", "n").mapInArrow(run, from_arrow_schema(_LATTICE))
-    return lattice.select("unit", "n", _best_path(F.col("ends")).alias("path"))
-
-
-@dataclass
 class Dictionary:
     """Piece ids by unit hash."""
 
-    hashes: np.ndarray
-    begins: np.ndarray
-    lengths: np.ndarray
-    ids: np.ndarray
-
-
-def _dictionary(units: pa.Array, paths: pa.ListArray, pieces: Pieces) -> Dictionary:
-    """The units' paths, with characters that have no piece spelled as bytes."""
-    if not len(units):
-        return Dictionary(np.zeros(1, np.uint64), np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32))
-    lengths = np.diff(paths.offsets.to_numpy()).astype(np.int64)
-    ids = paths.flatten().to_numpy().astype(np.int32)
-    begins = np.cumsum(lengths) - lengths
-    parts = [text_bytes(units.slice(a, b - a)) for a, b in chunks(units)]
-    hashes = np.concatenate([_hashes(data, at[:-1], at[1:]) for data, at in parts])
-    spelled, end = [ids], len(ids)
-    for k in np.unique(np.repeat(np.arange(len(lengths)), lengths)[ids < 0]).tolist():
-        path, unit, done = [], units[k].as_py(), 0
-        for i in ids[begins[k] : begins[k] + lengths[k]].tolist():
-            path += [i] if i >= 0 else pieces.byte_ids[list(unit[done].encode())].tolist()
-            done += len(pieces.texts[i]) if i >= 0 else 1
-        begins[k], lengths[k] = end, len(path)
-        end += len(path)
-        spelled.append(np.array(path, np.int32))
-    order = np.argsort(hashes)
-    return Dictionary(hashes[order], begins[order], lengths[order], np.concatenate(spelled))
-
-
-def _columns(table: pa.Table) -> list[pa.Array]:
-    return [pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in table.columns]
+    def __init__(self, byte_ids: np.ndarray) -> None:
+        self.byte_ids = byte_ids
+        self.hashes, self.begins, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def add(self, hashes: np.ndarray, paths: pa.ListArray) -> None:
+        """Take in units with their paths; characters that have no piece are spelled as bytes."""
+        lengths, ids = paths.value_lengths().to_numpy().astype(np.int64), paths.flatten().to_numpy()
+        unknown = np.flatnonzero(ids < 0)
+        if len(unknown):
+            spelled = [self.byte_ids[list(chr(~i).encode())] for i in ids[unknown].tolist()]
+            sizes = np.ones(len(ids), np.int64)
+            sizes[unknown] = [len(s) for s in spelled]
+            lengths = np.add.reduceat(sizes, np.cumsum(lengths) - lengths)
+            ids, unknown = np.repeat(ids, sizes), np.repeat(ids < 0, sizes)
+            ids[unknown] = np.concatenate(spelled)
+        begins = np.cumsum(lengths) - lengths + len(self.ids)
+        self.ids = np.concatenate([self.ids, ids])
+        hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.begins, self.lengths = np.concatenate([self.begins, begins])[order], np.concatenate([self.lengths, lengths])[order]
 
 
 class Decoder:
@@ -325,12 +264,54 @@ class Decoder:
         return _slices(self.data, self.begins[ids], self.lengths[ids])
 
 
+def _lattices(docs: DataFrame, pieces: Pieces, units_kept: int) -> DataFrame:
+    """Rows (unit, ends) for the units that a task has not met, each before the rows (id, text) that need it.
+
+    ``anew`` marks the first row after a task has forgotten its units.
+    """
+    own = docs.schema["id"].dataType
+    ends = "array<array<struct<start: int, score: double, id: int>>>"
+    schema = StructType([*StructType.fromDDL(f"anew boolean, unit long, ends {ends}"), StructField("id", own), StructField("text", StringType())])
+    arrow = to_arrow_schema(schema)
+    # As large as the model's vocabulary, whatever the corpus.
+    shared = docs.sparkSession.sparkContext.broadcast((PieceTable(pieces), pieces.pairs))
+
+    def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)).cast(f.type) for f in arrow], schema=arrow)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, pairs = shared.value
+        met = np.zeros(0, np.uint64)
+        for batch in batches:
+            for start, stop in chunks(batch.column(1)):
+                part = batch.slice(start, stop - start)
+                data, _, at, lengths, hashes = _units(part.column(1), pairs)
+                short = lengths <= UNIT_BYTES
+                at, lengths, hashes = at[short], lengths[short], hashes[short]
+                anew = len(met) > units_kept
+                if anew:
+                    met = met[:0]
+                found, first = np.unique(hashes, return_index=True)
+                new = met[np.minimum(np.searchsorted(met, found), len(met) - 1)] != found if len(met) else np.ones(len(found), bool)
+                found, first = found[new], first[new]
+                met = np.sort(np.concatenate([met, found]))
+                offsets = pa.array(np.concatenate([[0], np.cumsum(lengths[first])]).astype(np.int32))
+                text = pa.py_buffer(_slices(data, at[first], lengths[first]).tobytes())
+                units = pa.StringArray.from_buffers(len(first), offsets.buffers()[1], text)
+                yield rows(1, anew=pa.array([anew]))
+                for a, b in chunks(units, LATTICE_BYTES):
+                    yield rows(b - a, unit=pa.array(found[a:b].view(np.int64)), ends=table.edges(units.slice(a, b - a)))
+                yield rows(len(part), anew=pa.array([False] * len(part)), id=part.column(0), text=part.column(1).fill_null(""))
+
+    return docs.select("id", "text").mapInArrow(run, schema)
+
+
 def encode_texts(
     docs: DataFrame,
     model_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
-    dictionary_units: int = DICTIONARY_UNITS,
+    units_kept: int = UNITS_KEPT,
 ) -> DataFrame:
     """The pieces of each whole text: ``id_column``, ``n_pieces``, ``piece_ids`` and ``round_trip``.
 
@@ -339,55 +320,30 @@ def encode_texts(
     No space is put before a text.  A null or empty text has no pieces.
     Characters that no piece has are spelled as bytes.  Rows are encoded one
     by one; further columns are ignored.
-
-    The most frequent units are looked up in the tasks.  If there are more
-    than ``dictionary_units``, the others are joined with the texts that have
-    them.
     """
     spark: SparkSession = docs.sparkSession
     ship_package(spark, "lotline")
     pieces = load_pieces(model_file)
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pairs = spark.sparkContext.broadcast(pieces.pairs)
-    segmented = saved(segment_units(count_units(docs, "text", pairs), pieces), "segmented-units")
-    frequent, rest = segmented, None
-    if segmented.count() > dictionary_units:
-        counts = segmented.groupBy("n").agg(F.count(F.lit(1)).alias("units")).orderBy(F.desc("n"))
-        least, units = None, 0
-        for row in counts.toLocalIterator():
-            units += row.units
-            if units > dictionary_units:
-                break
-            least = row.n
-        known = F.lit(False) if least is None else F.col("n") >= least
-        frequent, rest = segmented.where(known), segmented.where(~known)
-    dictionary = _dictionary(*_columns(frequent.select("unit", "path").toArrow()), pieces)
-    known_hashes = spark.sparkContext.broadcast(dictionary)
+    lattices = _lattices(docs, pieces, units_kept)
+    paths = lattices.select("anew", "unit", F.when(F.col("unit").isNotNull(), _best_path(F.col("ends"))).alias("path"), "id", "text")
     decoder = spark.sparkContext.broadcast((pieces, Decoder(pieces)))
-    if rest is not None:
-        docs = _with_rest(docs, rest, known_hashes, pairs)
-
-    schema = StructType(
-        [StructField("id", docs.schema["id"].dataType), *StructType.fromDDL("n_pieces long, piece_ids array<int>, round_trip boolean")]
-    )
+    result = "n_pieces long, piece_ids array<int>, round_trip boolean"
+    schema = StructType([StructField("id", docs.schema["id"].dataType), *StructType.fromDDL(result)])
     arrow = to_arrow_schema(schema)
 
-    def encode(column: pa.Array, others: pa.Array | None) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+    def encode(column: pa.Array, table: Dictionary) -> tuple[np.ndarray, np.ndarray, list[bool]]:
         """All ids, their number for each text, and which texts they give back."""
-        table, (own, read) = known_hashes.value, decoder.value
-        data, begins, at, sizes, hashes = _units(column, pairs.value)
+        own, read = decoder.value
+        data, begins, at, sizes, hashes = _units(column, own.pairs)
         if not len(at):
             return np.zeros(0, np.int32), np.zeros(len(column), np.int64), [True] * len(column)
-        long = sizes > UNIT_BYTES
-        place = np.minimum(np.searchsorted(table.hashes, hashes), len(table.hashes) - 1)
-        ids, lengths, firsts = table.ids, table.lengths[place], table.begins[place]
-        if (missing := (table.hashes[place] != hashes) & ~long).any():
-            joined = pa.Table.from_struct_array(others.flatten())
-            more = _dictionary(*_columns(joined.select(["unit", "path"])), own)
-            place = np.searchsorted(more.hashes, hashes[missing])
-            lengths[missing], firsts[missing] = more.lengths[place], more.begins[place] + len(ids)
-            ids = np.concatenate([ids, more.ids])
-        if long.any():
+        long = np.flatnonzero(sizes > UNIT_BYTES)
+        ids, lengths, firsts = table.ids, np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        short = np.flatnonzero(sizes <= UNIT_BYTES)
+        place = np.searchsorted(table.hashes, hashes[short])
+        lengths[short], firsts[short] = table.lengths[place], table.begins[place]
+        if len(long):
             _, first, same_unit = np.unique(hashes[long], return_index=True, return_inverse=True)
             texts = [data[a : a + n].tobytes().decode() for a, n in zip(at[long][first], sizes[long][first])]
             paths = [np.array(own.segment(text), np.int32) for text in texts]
@@ -395,8 +351,7 @@ def encode_texts(
             lengths[long], firsts[long] = counts[same_unit], (np.cumsum(counts) - counts)[same_unit] + len(ids)
             ids = np.concatenate([ids, *paths])
         encoded = _slices(ids, firsts, lengths)
-        first_units = np.searchsorted(at, begins)
-        ends = np.concatenate([[0], np.cumsum(lengths)])[first_units]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(at, begins)]
         again = read.bytes_of(encoded)
         same = [True] * len(column)
         if len(again) != len(data) or not np.array_equal(again, data):
@@ -407,37 +362,25 @@ def encode_texts(
         return encoded, np.diff(ends), same
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = None
         for batch in batches:
-            for start, stop in chunks(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                ids, counts, same = encode(part.column(1), part.column(2) if batch.num_columns > 2 else None)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-                lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())).cast(arrow.field(2).type)
-                first = part.column(0).cast(arrow.field(0).type)
-                yield pa.RecordBatch.from_arrays([first, pa.array(counts), lists, pa.array(same)], schema=arrow)
-
-    return docs.mapInArrow(run, schema).withColumnRenamed("id", id_column)
-
-
-def _with_rest(docs: DataFrame, rest: DataFrame, dictionary: Broadcast, pairs: Broadcast) -> DataFrame:
-    """Add to each text the units that the dictionary lacks, with their paths."""
-    schema = pa.schema([("row", pa.int64()), ("unit", pa.string())])
-
-    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in chunks(batch.column(1)):
-                part = batch.slice(start, stop - start)
-                data, begins, at, sizes, hashes = _units(part.column(1), pairs.value)
-                known = dictionary.value.hashes
-                lacks = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] != hashes
-                missing = np.flatnonzero(lacks & (sizes <= UNIT_BYTES))
-                owners = np.searchsorted(begins, at[missing], "right") - 1
-                rows = part.column(0).to_numpy()[owners]
-                units = [data[at[k] : at[k] + sizes[k]].tobytes().decode() for k in missing.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(units, pa.string())], schema=schema)
-
-    # Equal texts lack the same units, so the text's hash is key enough.
-    keyed = docs.withColumn("row", F.xxhash64("text"))
-    found = keyed.select("row", "text").mapInArrow(lacking, from_arrow_schema(schema)).distinct()
-    others = found.join(rest.select("unit", "path"), "unit").groupBy("row").agg(F.collect_list(F.struct("unit", "path")).alias("others"))
-    return keyed.join(others, "row", "left").select("id", "text", "others")
+            # Runs of units, of texts, and the row between them.
+            kinds = np.where(batch.column(1).is_valid(), 0, np.where(batch.column(4).is_valid(), 1, 2))
+            edges = np.flatnonzero(np.diff(kinds, prepend=-1, append=-1)).tolist()
+            for a, b in zip(edges, edges[1:]):
+                part = batch.slice(a, b - a)
+                if kinds[a] == 2:
+                    if table is None or any(part.column(0).to_pylist()):
+                        table = Dictionary(decoder.value[0].byte_ids)
+                elif kinds[a] == 0:
+                    table.add(part.column(1).to_numpy().view(np.uint64), part.column(2))
+                else:
+                    for start, stop in chunks(part.column(4)):
+                        texts = part.slice(start, stop - start)
+                        ids, counts, same = encode(texts.column(4), table)
+                        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                        lists = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32())).cast(arrow.field(2).type)
+                        first = texts.column(3).cast(arrow.field(0).type)
+                        yield pa.RecordBatch.from_arrays([first, pa.array(counts), lists, pa.array(same)], schema=arrow)
+
+    return paths.mapInArrow(run, schema).withColumnRenamed("id", id_column)

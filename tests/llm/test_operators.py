@@ -128,9 +128,10 @@ def test_repeats_match_a_scan(docs):
     assert sorted(map(tuple, remove_repeats(docs).collect()), key=str) == sorted(want, key=str)
 
 
-def test_pieces_read_back_with_and_without_a_full_dictionary(docs):
+def test_pieces_read_back_whether_units_are_kept_or_forgotten(docs):
+    docs = docs.coalesce(1)
     whole, part = (
-        {(r.doc_id, tuple(r.piece_ids), r.round_trip) for r in encode_texts(docs, piece_model(), dictionary_units=n).collect()}
+        {(r.doc_id, tuple(r.piece_ids), r.round_trip) for r in encode_texts(docs.union(docs), piece_model(), units_kept=n).collect()}
         for n in (1_000_000, 20)
     )
     assert whole == part and all(same for _, _, same in whole)
