@@ -40,6 +40,8 @@ COMMON_SHARE = 0.001
 SHINGLES_PER_PART = 1_000_000
 #: Holders of a shingle that all its other holders are compared with first.
 PIVOTS = 8
+#: A pair is joined at the first shingle that both prefixes have; it is looked for among so many.
+HEAD = 16
 _PLACES = np.random.default_rng(5).integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 _BLOCKS = pa.schema(
@@ -293,6 +295,12 @@ def _possible(percent: int) -> Column:
     return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (most >= least)
 
 
+def _first_met() -> Column:
+    """Whether a pair has met at none of the shingles before this one, as far as the heads of the prefixes tell."""
+    before = lambda side: F.slice(f"head_{side}", 1, F.col(f"at_{side}"))
+    return ~F.arrays_overlap(before("a"), before("b"))
+
+
 def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
 
@@ -319,15 +327,15 @@ def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 
 def _links(classes: DataFrame, percent: int) -> DataFrame:
     """Links that leave each class in its right component."""
-    holders = saved(classes.select("node", "n", F.explode("prefix").alias("p")).select("node", "n", "p.*"), "prefix-shingles")
+    head = F.transform(F.slice("prefix", 1, HEAD), lambda p: p["shingle"]).alias("head")
+    holders = saved(classes.select("node", "n", head, F.posexplode("prefix").alias("at", "p")).select("node", "n", "head", "at", "p.*"), "prefix-shingles")
     side = lambda rows, name: rows.select(
-        "shingle", F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("place").alias(f"place_{name}"),
-        *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c == "component"],
+        "shingle", F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c not in ("shingle", "node", "largest")]
     )
     # In each of several random orders of the classes, a shingle's first holder is a pivot.
-    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "n", "place")) for k in range(PIVOTS)]
+    firsts = [F.min(F.struct(F.xxhash64("node", F.lit(k)).alias("order"), "node", "n", "place", "at", "head")) for k in range(PIVOTS)]
     pivots = holders.groupBy("shingle").agg(F.array(*firsts).alias("firsts")).select("shingle", F.explode("firsts").alias("p"))
-    pivots = pivots.select("shingle", "p.node", "p.n", "p.place").distinct()
+    pivots = pivots.select("shingle", "p.node", "p.n", "p.place", "p.at", "p.head").distinct()
     stars = side(holders, "a").join(side(pivots, "b"), "shingle").where("a <> b").where(_possible(percent))
     tried = saved(stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pivot-pairs")
     links = saved(_verified(tried, classes, percent), "pivot-links")
@@ -350,7 +358,7 @@ def _links(classes: DataFrame, percent: int) -> DataFrame:
         side(split.where("component <> largest"), "a")
         .join(side(split, "b"), "shingle")
         .where("component_a <> component_b")
-        .where(_possible(percent))
+        .where(_possible(percent) & _first_met())
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
