@@ -69,9 +69,9 @@ def contaminated_documents(
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     windows = saved(_windows(items, item_column, item_text_column, window_words), "benchmark-windows")
     tokens = windows.select(F.explode("window").alias("word")).distinct()
-    # Any order of the words gives the same result, so the count that ranks them takes the cheapest words there are.
     counts = (
-        docs.select(F.explode(F.split("text", " ")).alias("word"))
+        docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+        .select(folded(F.col("word")).alias("word"))
         .join(small(tokens), "word")
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -24,11 +24,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex", "login", "endpoint", "key")
 
-#: Weak parts: who signs in, where, and an unlabelled key of 32 characters or more with letters and digits.
-_ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOGIN = re.compile(r"(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_id|account)\x20?[:=]\x20?[\"']?[A-Za-z0-9._-]{3,}")
-_ENDPOINT = re.compile(r"(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]+(?::[0-9]+)?")
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
+#: Weak parts: who signs in, where, and an unlabelled key of 32 characters or more with letters and digits. A match
+#: starts only where its run of characters does and never gives any back, so each text is read once.
+_ADDRESS = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_LOGIN = re.compile(
+    r"(?<![A-Za-z0-9_])(?:user(?:name)?|login|client_id|account)\x20?[:=]\x20?[\"']?[A-Za-z0-9._-]{3,}+", re.IGNORECASE | re.ASCII
+)
+_ENDPOINT = re.compile(r"(?:https?|ftp|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]++(?::[0-9]++)?")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}+={0,2}+(?![A-Za-z0-9+/_=-])")
 _LETTER, _DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 
 #: Characters between two parts of one credential, at most; a blank line ends the scope as well.
@@ -70,13 +73,12 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
 
     A login or an address needs a secret (a labelled value, a hexadecimal
     string or a key); an unlabelled key needs an access key, a login or an
-    address.
+    address.  A long name of a login is no key.
     """
-    ends = list(accumulate((e for _, _, e in strong), max))
-    starts = [s for s, _, _ in strong]
 
-    def weak(pattern: re.Pattern, kind: int) -> list[Span]:
-        """Matches that no strong span overlaps."""
+    def weak(pattern: re.Pattern, kind: int, taken: list[Span] = strong) -> list[Span]:
+        """Matches that overlap no span taken already."""
+        ends, starts = list(accumulate((e for _, _, e in taken), max)), [s for s, _, _ in taken]
         found = [(m.start(), kind, m.end()) for m in pattern.finditer(text)]
         return [x for x in found if not (k := bisect_right(starts, x[2] - 1)) or ends[k - 1] <= x[0]]
 
@@ -88,7 +90,7 @@ def linked_spans(text: str, strong: list[Span], reach: int = REACH) -> list[Span
     if not (access or logins or endpoints):
         return []
     secrets = [x for x in strong if x[1] != 1]
-    keys = [x for x in weak(_KEY, 5) if _LETTER.search(text, x[0], x[2]) and _DIGIT.search(text, x[0], x[2])]
+    keys = [x for x in weak(_KEY, 5, sorted(strong + logins)) if _LETTER.search(text, x[0], x[2]) and _DIGIT.search(text, x[0], x[2])]
     breaks = [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)]
     keys = _near(keys, access + logins + endpoints, breaks, reach)
     return sorted(_near(logins + endpoints, secrets + keys, breaks, reach) + keys)

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.texts import judge_texts
+from lotline.llm.words import mixed
 from lotline.session import ship_package
 
 DIMENSIONS = 1024
-#: Letters have vectors of their own up to this code point; later ones share them by remainder.
+#: The vectors of letters up to this code point are kept; those of later ones are drawn again for each text.
 LETTERS = 4096
 UNKNOWN = "und"
 _BLOCK = 4096  # runs bound at a time
@@ -35,6 +36,15 @@ def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return drawn, np.roll(drawn, 1, axis=1), np.roll(drawn, 2, axis=1)
 
 
+def _drawn(letters: np.ndarray) -> np.ndarray:
+    """The vectors of any letters: kept ones, or the bits of a hash of the code point."""
+    out = _letter_vectors()[0][np.minimum(letters, LETTERS - 1)]
+    later = np.flatnonzero(letters >= LETTERS)
+    words = mixed(letters[later, None].astype(np.uint64) << np.uint64(32) | np.arange(1, DIMENSIONS // 64 + 1, dtype=np.uint64))
+    out[later] = np.unpackbits(mixed(words).view(np.uint8), axis=1).astype(np.int8) * 2 - 1
+    return out
+
+
 @cache
 def _is_letter() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
@@ -46,17 +56,21 @@ def text_vector(text: str) -> np.ndarray | None:
     letters = _is_letter()[codes]
     if not letters.any():
         return None
-    codes = np.where(letters, codes % LETTERS, 32).astype(np.int64)
+    codes = np.where(letters, codes, 32).astype(np.int64)
     # One space for whatever stands between two words, and one at either end.
     kept = letters.copy()
     kept[1:] |= letters[:-1]
     codes = np.concatenate(([32], codes[kept], [32]))
-    runs, counts = np.unique((codes[:-2] * LETTERS + codes[1:-1]) * LETTERS + codes[2:], return_counts=True)
     last, middle, first = _letter_vectors()
+    if codes.max() >= LETTERS:
+        own, codes = np.unique(codes, return_inverse=True)
+        last, middle, first = (np.roll(_drawn(own), k, axis=1) for k in range(3))
+    n = len(last)
+    runs, counts = np.unique((codes[:-2] * n + codes[1:-1]) * n + codes[2:], return_counts=True)
     total = np.zeros(DIMENSIONS, np.float32)
     for k in range(0, len(runs), _BLOCK):
         r = runs[k : k + _BLOCK]
-        bound = first[r // LETTERS**2] * middle[r // LETTERS % LETTERS] * last[r % LETTERS]
+        bound = first[r // n**2] * middle[r // n % n] * last[r % n]
         total += counts[k : k + _BLOCK].astype(np.float32) @ bound.astype(np.float32)
     return total / max(float(np.linalg.norm(total)), 1e-9)
 

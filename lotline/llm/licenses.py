@@ -1,10 +1,10 @@
-"""Licence notices in texts: fixed phrases, and blocks similar to known notices.
+"""Licences in texts: fixed phrases, and blocks similar to known texts.
 
-A notice is a set of words.  A block of as many words is reported when it
-holds at least the threshold's share of them.  Such a block must hold one of
-the notice's rarest words (its prefix), so only texts with a prefix word are
-looked at further, and in them only the words around it.  Rarity is counted
-over all documents.
+A template is a set of words.  A block of as many words as it has is reported
+when it holds at least the threshold's share of the set.  Such a block must
+hold one of the template's rarest words (its prefix), so only texts with a
+prefix word are looked at further, and in them only the words around it.
+Rarity is counted over all documents.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lotline.llm.license_texts import TEMPLATES
 from lotline.llm.texts import map_batches
 from lotline.llm.words import ALPHANUMERIC, chunks, word_hash, words
 
@@ -28,22 +29,6 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Opening words of common notices, and the label of a block that is like them.
-NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction": "mit",
-    "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
-    "with the license": "apache-2",
-    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
-    "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license as published by the free software foundation": "gpl",
-    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
-    "all rights reserved": "all-rights-reserved",
-}
-
 THRESHOLD = 0.8
 
 
@@ -65,19 +50,22 @@ def word_counts(docs: DataFrame, text_column: str, wanted: np.ndarray) -> np.nda
     return totals
 
 
-class Notice:
-    """A notice's distinct words, the rarest of which every similar block needs."""
+class Template:
+    """A text's distinct words, the rarest of which every similar block needs."""
 
-    def __init__(self, text: str, label: str, threshold: float, rarity: dict[int, int]) -> None:
-        hashes = {word_hash(w, ALPHANUMERIC) for w in text.split()}
+    def __init__(self, label: str, text: np.ndarray, threshold: float, rarity: dict[int, int]) -> None:
+        hashes = set(text.tolist())
         ranked = sorted(hashes, key=lambda h: (rarity[h], h))
-        self.label, self.threshold, self.size = label, threshold, len(text.split())
+        self.label, self.size = label, len(text)
         self.needed = int(np.ceil(threshold * len(hashes) - 1e-9))
         self.words = np.array(sorted(hashes), np.uint64)
         self.prefix = np.array(ranked[: len(ranked) - self.needed + 1], np.uint64)
 
-    def best(self, text: np.ndarray) -> float:
-        """The largest share of the notice's words in any block of its length; 0 below the threshold."""
+    def blocks(self, text: np.ndarray) -> list[tuple[int, int, float]]:
+        """Where blocks of the template's length hold enough of its words: first word, end and largest share.
+
+        Blocks that overlap are one.
+        """
         near = np.zeros(len(text) + 1, np.int64)
         hits = np.flatnonzero(np.isin(text, self.prefix))
         np.add.at(near, np.maximum(hits - self.size + 1, 0), 1)
@@ -85,17 +73,21 @@ class Notice:
         places = np.flatnonzero(np.cumsum(near[:-1]) > 0)
         places = places[np.isin(text[places], self.words)]
         held: dict[int, int] = {}
-        left = most = 0
-        which = text[places].tolist()
-        for right, at in enumerate(places.tolist()):
+        found: list[tuple[int, int, float]] = []
+        left, which, places = 0, text[places].tolist(), places.tolist()
+        for right, at in enumerate(places):
             held[which[right]] = held.get(which[right], 0) + 1
             while places[left] <= at - self.size:
                 held[which[left]] -= 1
                 if not held[which[left]]:
                     del held[which[left]]
                 left += 1
-            most = max(most, len(held))
-        return most / len(self.words) if most >= self.needed else 0.0
+            if len(held) >= self.needed:
+                start, share = places[left], len(held) / len(self.words)
+                if found and start < found[-1][1]:
+                    start, share = found[-1][0], max(share, found.pop()[2])
+                found.append((start, at + 1, share))
+        return found
 
 
 def phrase_starts(hashes: np.ndarray, phrase: np.ndarray) -> np.ndarray:
@@ -112,7 +104,7 @@ def scan_licenses(
     id_column: str = "doc_id",
     text_column: str = "text",
     phrases: dict[str, str] = PHRASES,
-    notices: dict[str, str] = NOTICES,
+    templates: list[tuple[str, str]] = TEMPLATES,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
     """The licences that each whole text names or quotes, one row per document.
@@ -120,16 +112,20 @@ def scan_licenses(
     Returns ``id_column``, ``n_words``, ``n_base`` (places where a phrase
     stands), ``first_word`` and ``last_word`` (its smallest and largest start,
     null without any), ``base_labels`` and ``labels`` (sorted, comma-joined;
-    the second with those of similar blocks) and ``score``: 1 for a phrase,
-    else the largest share of a notice's words in one block, else 0.
+    the second with those of similar blocks), ``score``: 1 for a phrase, else
+    the largest share of a template's words in one block, else 0; and
+    ``blocks``: each block's label, first word, end and share, in text order.
+    ``templates`` are labels with texts; a label may have several.
 
     A null or empty text has no words and no labels.  Rows are judged one by
     one; further columns are ignored.
     """
     known = [(np.array([word_hash(w, ALPHANUMERIC) for w in p.split()], np.uint64), label) for p, label in phrases.items()]
-    wanted = np.unique(np.array([word_hash(w, ALPHANUMERIC) for text in notices for w in text.split()], np.uint64))
-    rarity = dict(zip(wanted.tolist(), word_counts(docs, text_column, wanted).tolist())) if notices else {}
-    blocks = [Notice(text, label, threshold, rarity) for text, label in notices.items()]
+    texts = [(label, words(pa.array([text]), ALPHANUMERIC).hashes) for label, text in templates]
+    texts = [(label, hashes) for label, hashes in texts if len(hashes)]
+    wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in texts)]))
+    rarity = dict(zip(wanted.tolist(), word_counts(docs, text_column, wanted).tolist())) if texts else {}
+    blocks = [Template(label, hashes, threshold, rarity) for label, hashes in texts]
     prefix = np.unique(np.concatenate([b.prefix for b in blocks])) if blocks else np.zeros(0, np.uint64)
 
     schema = StructType(
@@ -137,7 +133,7 @@ def scan_licenses(
             StructField("id", docs.schema[id_column].dataType),
             *StructType.fromDDL(
                 "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
-                "score double"
+                "score double, blocks array<struct<label: string, first_word: long, end_word: long, share: double>>"
             ),
         ]
     )
@@ -157,17 +153,14 @@ def scan_licenses(
             likely = set(np.unique(owners[np.isin(found.hashes, prefix)]).tolist())
             for doc, n in enumerate(found.counts.tolist()):
                 spans = base.get(doc, [])
-                shares = {}
-                if doc in likely:
-                    text = found.hashes[first[doc] : first[doc + 1]]
-                    for b in blocks:
-                        if share := b.best(text):
-                            shares[b.label] = max(share, shares.get(b.label, 0))
+                text = found.hashes[first[doc] : first[doc + 1]] if doc in likely else found.hashes[:0]
+                like = sorted((start, end, b.label, share) for b in blocks for start, end, share in b.blocks(text))
                 labels = {label for _, label in spans}
                 places = [place for place, _ in spans]
                 rows.append(
                     (n, len(spans), min(places, default=None), max(places, default=None), ",".join(sorted(labels)))
-                    + (",".join(sorted(labels | shares.keys())), 1.0 if spans else max(shares.values(), default=0.0))
+                    + (",".join(sorted(labels | {x[2] for x in like})), 1.0 if spans else max((x[3] for x in like), default=0.0))
+                    + ([{"label": label, "first_word": start, "end_word": end, "share": share} for start, end, label, share in like],)
                 )
         if rows:
             columns = [pa.array(values, kind.type) for values, kind in zip(zip(*rows), list(arrow)[1:])]

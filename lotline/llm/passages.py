@@ -38,7 +38,7 @@ _ANSWERS = pa.schema([("part", pa.int32()), ("pack", pa.int64()), ("bits", pa.bi
 _ANCHOR, _SEVERAL = np.uint8(1), np.uint8(2)
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame) -> DataFrame:
     """Packs (pack, bytes, texts) of documents (own, id, text), each in the order of its identifiers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,11 +55,16 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "bytes long, texts binary").withColumn("pack", F.monotonically_increasing_id())
 
 
+def unpacked(texts: bytes) -> pa.RecordBatch:
+    """The documents of a pack."""
+    return pa.ipc.open_stream(texts).read_next_batch()
+
+
 class _Pack:
     """A pack's texts and its questions about them."""
 
     def __init__(self, texts: bytes, length: int, parts: int) -> None:
-        self.rows = pa.ipc.open_stream(texts).read_next_batch()
+        self.rows = unpacked(texts)
         self.ids = self.rows.column(1).to_numpy()
         self.words = words(self.rows.column(2), SPACED_CASED)
         self.length, self.anchor = length, (length + 1) // 2
@@ -164,7 +169,7 @@ def remove_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ship_package(spark, "lotline")
     identifier = F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1))
     rows = docs.select(F.col(id_column).alias("own"), identifier.alias("id"), F.col(text_column).alias("text"))
-    packs = saved(_packed(rows), "text-packs")
+    packs = saved(packed(rows), "text-packs")
     size = packs.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_PART)
 

@@ -25,6 +25,8 @@ from lotline.session import ship_package
 
 LENGTH = 50
 _SEED = 8  # bytes of the strings that minimizers are picked from
+#: Bytes of text whose windows lie in one part.
+BYTES_PER_PART = 1 << 22
 _BLOCK = 1 << 14
 _STRETCHES = pa.schema([("part", pa.int32()), ("numbers", pa.binary()), ("text", pa.binary())])
 _ZSTD = pa.Codec("zstd", compression_level=6)
@@ -201,7 +203,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Where an identifier repeats, the text's hash tells its rows apart.
     shared = saved(rows.groupBy("id").count().where("count > 1").select("id", F.lit(True).alias("shared")), "shared-identifiers")
     rows = rows.join(shared, "id", "left").withColumn("key", F.when(F.col("shared"), F.xxhash64("text")).otherwise(0))
-    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0]
+    parts = max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_PART)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, held = None, []

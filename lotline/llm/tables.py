@@ -31,6 +31,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcasting if it has few, short rows; otherwise Spark picks the join by size."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def small(df: DataFrame, most_bytes: int = 1 << 26) -> DataFrame:
+    """``df`` marked for broadcasting if its rows, as text, hold at most so many bytes; else Spark picks the join."""
+    size = df.agg(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= most_bytes else df

@@ -2,20 +2,27 @@
 
 import hashlib
 import itertools
+import random
 import re
+import time
+from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from lotline.llm import credentials, language, licenses, likelihood
 from lotline.llm.contamination import contaminated_documents
 from lotline.llm.exact_duplicates import exact_duplicates
+from lotline.llm.license_texts import TEMPLATES
 from lotline.llm.likelihood import score_texts
 from lotline.llm.near_duplicates import near_duplicates
+from lotline.llm.passages import packed
 from lotline.llm.pieces import encode_texts, load_pieces
 from lotline.llm.queries import piece_model
 from lotline.llm.repeats import remove_repeats
 from lotline.llm.sharding import shard_documents
+from lotline.llm.words import SPACED, word_hash
 
 LONG = " ".join(f"word{i % 97}x{i}" for i in range(3000))
 BASE = [f"term{i}" for i in range(60)]
@@ -192,11 +199,55 @@ def test_real_texts_score_above_shuffled_ones(spark, medium):
     assert means.a > means.b
 
 
+def counted(docs, parts=8):
+    rows = docs.selectExpr("doc_id own", "0L id", "text")
+    return likelihood.count_words(packed(rows), parts)
+
+
 def test_every_text_trains_the_network(spark):
     for k in range(6):
-        docs = spark.createDataFrame([(f"some words {k}",)], "text string")
-        vocabulary = likelihood.build_vocabulary(likelihood.count_words(docs, "text"))
-        assert (likelihood.train_network(docs, "text", vocabulary).weights != likelihood.Network().weights).any()
+        docs = spark.createDataFrame([(k, f"some words {k}")], "doc_id long, text string")
+        assert (likelihood.train_network(*counted(docs)).weights != likelihood.Network().weights).any()
+
+
+def test_words_have_probabilities_of_their_own(spark):
+    dice = random.Random(5)
+    texts = [" ".join(f"w{int(dice.paretovariate(0.6))}" for _ in range(200)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    n = Counter(w for t in texts for w in t.split())
+    packs, vocabulary = counted(docs)
+    hashes = {w: word_hash(w, SPACED) for w in n}
+    top = sorted(n, key=lambda w: (-n[w], np.uint64(hashes[w]).view(np.int64)))[: likelihood.FREQUENT]
+    assert vocabulary.frequent.tolist() == sorted(hashes[w] for w in top)
+    band = lambda w: (n[w] - 1).bit_length()
+    totals = Counter()
+    for w in n.keys() - set(top):
+        totals[band(w)] += n[w]
+    names, seen = {h: w for w, h in hashes.items()}, set()
+    for row in packs.collect():
+        _, found, classes, log_shares = likelihood.pack_classes(row.asDict(True), vocabulary)
+        for h, c, share in zip(found.hashes.tolist(), classes.tolist(), log_shares.tolist()):
+            w = names[h]
+            seen.add(w)
+            assert (share, c) == (0, sorted(hashes[t] for t in top).index(h)) if w in top else (
+                c == likelihood.FREQUENT + band(w) and abs(np.exp(share) - n[w] / totals[band(w)]) < 1e-9)
+    assert seen == n.keys()
+
+
+def test_scores_match_a_plain_pass_over_the_words(spark, docs):
+    packs, vocabulary = counted(docs.drop("n_words"))
+    network = likelihood.train_network(packs, vocabulary)
+    vectors, bias, out, out_bias = network.parts
+    for row in packs.collect():
+        rows, found, classes, shares = likelihood.pack_classes(row.asDict(True), vocabulary)
+        got = shares + network.log_likelihood(likelihood.neighbours(found, classes), classes)
+        for doc in range(len(rows)):
+            first, last = found.first[doc], found.first[doc + 1]
+            for k in range(first, min(last, first + 30)):
+                near = [classes[k + s] if first <= k + s < last else likelihood.OUTSIDE for s in likelihood.NEIGHBOURS]
+                hidden = np.tanh(sum(vectors[c + i * (likelihood.CLASSES + 1)] for i, c in enumerate(near)) + bias)
+                scores = hidden @ out + out_bias
+                assert abs(got[k] - shares[k] - scores[classes[k]] + np.log(np.exp(scores).sum())) < 1e-3
 
 
 def test_weak_parts_of_credentials_need_each_other():
@@ -216,8 +267,81 @@ def test_runs_without_a_letter_or_a_digit_are_no_keys():
     assert credentials.scan_text(f"user=somebody {'1234567/' * 5} {'abcdWXYZ' * 5}")[4] == ""
 
 
-def test_notices_are_found_with_words_missing(spark):
-    notice = next(iter(licenses.NOTICES)).split()
+def test_licences_are_found_with_words_missing(spark):
+    notice = TEMPLATES[0][1].split()
     texts = [" ".join(notice), " ".join(w for k, w in enumerate(notice) if k % 8), " ".join(notice[:12])]
     rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.labels for r in rows] == ["mit", "mit", ""]
+
+
+def test_licence_blocks_match_a_scan_of_all_blocks(spark):
+    dice = random.Random(8)
+    templates = [("x", "one two three four five six two"), ("y", "six seven eight, nine!"), ("x", "alpha beta gamma delta epsilon"), ("none", " - ")]
+    pool = " ".join(t for _l, t in templates).replace("-", "").split() + ["other"] * 12
+    texts = [" ".join(dice.choice(pool) for _ in range(120)) for _ in range(100)] + [" ".join(t for _l, t in templates) + " under the MIT license", "", None]
+    fold = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(FOLD))
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates=templates, threshold=0.8).collect()
+    found = 0
+    for r in rows:
+        w, want = fold(texts[r.doc_id]), []
+        for label, text in templates:
+            own = fold(text)
+            covered = {}
+            for k in range(len(w)):
+                share = len(set(w[k : k + len(own)]) & set(own)) / max(1, len(set(own)))
+                if own and share >= 0.8 - 1e-9 and w[k] in own:
+                    last = max(i for i in range(k, min(k + len(own), len(w))) if w[i] in own)
+                    covered[(k, last + 1)] = share
+            runs = []
+            for (start, end), share in sorted(covered.items()):
+                if runs and start < runs[-1][1]:
+                    runs[-1] = (runs[-1][0], max(end, runs[-1][1]), label, max(share, runs[-1][3]))
+                else:
+                    runs.append((start, end, label, share))
+            want += runs
+        assert [(b.first_word, b.end_word, b.label, b.share) for b in r.blocks] == sorted(want)
+        base = [k for k in range(len(w)) if w[k : k + 4] == ["under", "the", "mit", "license"]]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(w), len(base), min(base, default=None), max(base, default=None))
+        assert r.labels == ",".join(sorted({x[2] for x in want} | ({"mit"} if base else set())))
+        found += len(want)
+    assert found > 20
+
+
+def test_credentials_equal_a_plain_version():
+    dice = random.Random(3)
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", ": ", "=", " ", '"', "'", "AKIA", "ABCDEF0123456789", "AKIA12", "\n", "hunter",
+             "0123abcd", "deadbeef" * 3, "é", "x.y/z-", "passwd"]  # made up for the test
+    for _ in range(3000):
+        text = "".join(dice.choice(parts) for _ in range(dice.randrange(30)))
+        spans = []
+        for kind, pattern, least in (
+            ("assign", r"""(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|(?i:passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+            ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24),
+        ):
+            spans += [(m.start(), ("assign", "access", "hex").index(kind), kind, m.end()) for m in re.finditer(pattern, text, re.ASCII) if len(m[1]) >= least]
+        base = [f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)]
+        *counts, digest, every = credentials.scan_text(text)
+        assert counts == [sum(s[2] == k for s in spans) for k in ("assign", "access", "hex")]
+        assert digest == hashlib.sha256(",".join(base).encode()).hexdigest() and set(base) <= set(every.split(",")) | {""}
+
+
+@pytest.mark.parametrize("run", ["a", "a.", "A1", "0a", "=", "user=", "\n ", "http://a", "token "])
+def test_long_runs_are_scanned_in_one_pass(run):
+    text = run * (1_000_000 // len(run)) + " me@example.test"  # made up for the test
+    began = time.process_time()
+    credentials.scan_text(text)
+    assert time.process_time() - began < 5
+
+
+def test_keys_after_an_equals_sign_and_logins_in_any_case():
+    key = "Zx9" * 12  # made up for the test
+    assert credentials.scan_text(f"Username: somebody KEY={key}")[4] == "login:0:18,key:23:59"
+    assert credentials.scan_text(f"account={key}")[4] == ""
+
+
+def test_languages_beyond_the_kept_letters(spark):
+    first, second = ("".join(chr(start + k * 7 % 40) + " " * (k % 5 == 0) for k in range(300)) for start in (0x4E20, 0x5E20))
+    assert 0x4E20 % 4096 == 0x5E20 % 4096 == 0xE20  # the same remainder
+    docs = spark.createDataFrame([(0, first, "a"), (1, second, "b"), (2, first[50:], None), (3, second[50:], None)], "doc_id long, text string, lang string")
+    found = language.predict_language(docs, language.train_prototypes(docs))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "a", 1: "b", 2: "a", 3: "b"}
