@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline import tables
 from lotline.functions.text import base_name
+from lotline.jobs.records import late_report
 from lotline.layouts import type_map_column
 from lotline.operators.ranks import medians
 from lotline.plans.combine import (
@@ -25,6 +26,9 @@ from lotline.plans.combine import (
     stack_by_name,
     typed_cell,
 )
+from lotline.plans.feed_extract import FEEDS
+from lotline.plans.publish import publish_sales
+from lotline.plans.refresh import refresh_combined
 from lotline.session import run_folder, stored
 
 
@@ -57,15 +61,16 @@ def combine_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_counts(records, SOLD_FILES).unionByName(run_counts(records, LISTING_FILES))
 
 
-def combine_sold_legacy_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def combine_sold_legacy_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The combined residential sold file as per-file type inference renders it, per board folder.
 
     Rows: folder, file_path, record_no, field, value (the cell text written).
+    The files lie below ``out_dir``, their rows in source order.
     """
     from lotline.plans.legacy import legacy_combine
 
     records = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
-    return legacy_combine(spark, records, SOLD_FILES, run_folder(spark, "legacy-sold"))
+    return legacy_combine(spark, records, SOLD_FILES, out_dir or run_folder(spark, "legacy-sold"))
 
 
 def combined_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +100,28 @@ def combined_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("value").alias("distinct_values"), F.min_by("value", order).alias("smallest"), F.max_by("value", order).alias("largest"))
     middle = [medians(counts.where(F.col(kind).isNotNull()), groups, kind) for kind in ("bigint", "double")]
     return profile.join(middle[0].unionByName(middle[1]), groups, "left")
+
+
+def combine_after_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Months that got late records are extracted again for every board, and the combined files follow.
+
+    Rows: folder, dataset, refreshed (months), rows_before, rows_after (of the
+    combined file) and changed.  Each dataset's files lie below ``out_dir``.
+    """
+    root = out_dir or run_folder(spark, "refresh")
+    layouts = tables.layouts(spark, tables_dir)
+    received, pages, records = (tables.table(spark, tables_dir, t) for t in (tables.PROPERTY_RECORDS, tables.FEED_PAGES, tables.SNAPSHOT_ROWS))
+    late = late_report(received).where("needs_refresh").select("dataset", "period").collect()
+    out = None
+    for name, dataset in DATASETS.items():
+        periods = sorted(r["period"] for r in late if r["dataset"] == name)
+        found = refresh_combined(spark, pages, records, layouts, FEEDS[name], dataset, periods, f"{root}/{name}")
+        found = found.select("folder", F.lit(name).alias("dataset"), "refreshed", "rows_before", "rows_after", "changed")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def publish_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The combined residential sales as a typed table below ``out_dir``, one row per property; each record's outcome."""
+    records = tables.table(spark, tables_dir, tables.SNAPSHOT_ROWS)
+    return publish_sales(spark, records, tables.layouts(spark, tables_dir), out_dir or run_folder(spark, "sales-table"))

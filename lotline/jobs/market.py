@@ -146,3 +146,56 @@ def monthly_housing_supply(spark: SparkSession, tables_dir: str, first: str = "2
     return whole.withColumn("for_sale", F.sum("change").over(upto)).where(F.col("month").isNotNull()).select(
         period_label(F.col("month")).alias("period"), "city", F.col("new").alias("new_listings"), "for_sale", F.col("sold").alias("sales"),
         F.when(F.col("sold") > 0, F.col("for_sale") / F.col("sold")).alias("months_of_supply"))
+
+
+EARTH_RADIUS = 6_371_000.0
+
+
+def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01-01", end: str = "2026-07-01", count: int = 5) -> DataFrame:
+    """For every home on the market, the ``count`` nearest similar homes sold in [first, end), with distance and price.
+
+    Similar homes are of the same subtype, with a living area within a fifth
+    of the home's.  Homes and sales are points in space, joined by cubes: a
+    home's nearest sales are complete once so many lie within a cube's width.
+    The other homes are joined again with cubes four times as wide, so a home
+    meets few sales where there are many, and far ones only where there are few.
+    """
+    columns = ["record_id", "PropertyType", "PropertySubType", "MlsStatus", "LivingArea", "Latitude", "Longitude", "CloseDate", "ClosePrice"]
+    current = latest(_records(spark, tables_dir), "ListingKey", RECEIVED, columns)
+    lat, lon, area = F.col("Latitude"), F.col("Longitude"), F.col("LivingArea")
+    usable = current.where(
+        (F.col("PropertyType") == RESIDENTIAL) & F.col("PropertySubType").isNotNull() & (area > 0) & (area < float("inf"))
+        & (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & (lat != 0) & (lon != 0))
+    lat, lon = F.radians(lat), F.radians(lon)
+    points = stored(usable.select(
+        "record_id", F.col("PropertySubType").alias("kind"), "MlsStatus", area.alias("area"), "CloseDate", "ClosePrice", lat.alias("lat"), lon.alias("lon"),
+        F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at")), "homes")
+    sold = (F.col("MlsStatus") == CLOSED) & F.col("ClosePrice").isNotNull() & F.col("CloseDate").between(first, F.date_sub(F.lit(end).cast("date"), 1))
+    sales = points.where(sold).select(
+        "kind", "at", F.col("record_id").alias("sale_id"), F.col("area").alias("sale_area"), F.col("lat").alias("sale_lat"),
+        F.col("lon").alias("sale_lon"), F.col("CloseDate").alias("closed"), F.col("ClosePrice").alias("close_price"))
+    left = points.where(F.col("MlsStatus") == "Active").select("record_id", "kind", "area", "lat", "lon", "at")
+    half = lambda a, b: F.pow(F.sin((F.col(a) - F.col(b)) / 2), 2)
+    angle = half("lat", "sale_lat") + F.cos("lat") * F.cos("sale_lat") * half("lon", "sale_lon")
+    distance = F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(angle, F.lit(1.0))))).cast("long")
+    nearest = Window.partitionBy("record_id").orderBy("distance_m", F.desc("closed"), "sale_id")
+    steps = F.array(*map(F.lit, (-1, 0, 1)))
+    found, width = None, 250.0
+    while True:
+        whole = width > 2 * EARTH_RADIUS  # the cubes around any point hold the earth
+        cube = F.transform("at", lambda x: F.floor(x * EARTH_RADIUS / width))
+        homes = left.withColumn("cube", cube)
+        for k in range(3):
+            homes = homes.withColumn(f"c{k}", F.explode(F.transform(steps, lambda s: F.col("cube")[k] + s)))
+        there = sales.withColumn("cube", cube).select(*[F.col("cube")[k].alias(f"c{k}") for k in range(3)], *[c for c in sales.columns if c != "at"])
+        pairs = homes.join(there, ["kind", "c0", "c1", "c2"]).where(5 * F.abs(F.col("area") - F.col("sale_area")) <= F.col("area"))
+        ranked = pairs.withColumn("distance_m", distance).withColumn("sale_rank", F.row_number().over(nearest)).where(F.col("sale_rank") <= count)
+        ranked = stored(ranked.select("record_id", "sale_rank", "sale_id", "distance_m", "close_price"), "near-sales")
+        if not whole:
+            done = ranked.where((F.col("sale_rank") == count) & (F.col("distance_m") < width - 1)).select("record_id")
+            left = stored(left.join(done, "record_id", "left_anti"), "homes-left")
+            ranked = ranked.join(done, "record_id", "left_semi")
+        found = ranked if found is None else found.unionByName(ranked)
+        if whole or left.isEmpty():
+            return found
+        width *= 4

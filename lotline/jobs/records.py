@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,13 +197,25 @@ def late_report(records: DataFrame) -> DataFrame:
     ).withColumn("needs_refresh", F.col("late_rows") > 0)
 
 
-def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = True) -> DataFrame:
+def written_periods(spark: SparkSession, path: str) -> set[str]:
+    """The months that have a snapshot below ``path``."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r["p"] for r in files.select(F.regexp_extract("path", "/period=([0-9]{6})/", 1).alias("p")).distinct().collect()}
+
+
+def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = True, out_dir: str | None = None) -> DataFrame:
     """Months that received records after they ended, re-extracted and recombined.
 
     Returns the report (dataset, period, rows, late_rows, needs_refresh).
-    With ``refresh``, the snapshots of every month are written from the
-    records, late ones included, and the combined residential files are
-    rebuilt from all of them; a dataset without a flagged month is left alone.
+    With ``refresh``, the flagged months' snapshots below ``out_dir`` are
+    written again, late records included, and so are months that have none
+    there yet.  The combined residential files are then rebuilt from all
+    snapshots; a dataset without a flagged month is left alone.
     """
     from lotline.plans.combine import DATASETS, combine
     from lotline.plans.extract import EXTRACTS
@@ -214,9 +227,10 @@ def late_record_refresh(spark: SparkSession, tables_dir: str, refresh: bool = Tr
         return report
     found = report.select("dataset", "period", "needs_refresh").collect()
     lay = tables.layouts(spark, tables_dir)
-    root = run_folder(spark, "late-refresh")
+    root = out_dir or run_folder(spark, "late-refresh")
     for name in sorted({r["dataset"] for r in found if r["needs_refresh"]}):
-        periods = sorted(r["period"] for r in found if r["dataset"] == name)
+        there = written_periods(spark, f"{root}/{name}")
+        periods = sorted(r["period"] for r in found if r["dataset"] == name and (r["needs_refresh"] or r["period"] not in there))
         first, last = (f"{p[:4]}-{p[4:]}" for p in (periods[0], periods[-1]))
         extract(spark, recs, lay, EXTRACTS[name], first, last, f"{root}/{name}", only=periods)
         files = snapshot_folder(spark, f"{root}/{name}", DATASETS[name], folder=name)

@@ -1,4 +1,4 @@
--- Closed sales of 2026-02, one row per record and sold field, as cell text.
+-- Closed sales from {first} to before {end}, one row per record and sold field, as cell text.
 SELECT * FROM (
   SELECT strftime(CloseDate, '%Y%m') AS period, record_id,
        CAST("BuyerAgentAOR" AS VARCHAR) AS "BuyerAgentAOR",
@@ -81,6 +81,6 @@ SELECT * FROM (
        CAST("OriginatingSystemName" AS VARCHAR) AS "OriginatingSystemName",
        CAST("OriginatingSystemSubName" AS VARCHAR) AS "OriginatingSystemSubName"
   FROM property_records
-  WHERE MlsStatus = 'Closed' AND CloseDate >= DATE '2026-02-01' AND CloseDate < DATE '2026-03-01'
+  WHERE MlsStatus = 'Closed' AND CloseDate >= DATE '{first}' AND CloseDate < DATE '{end}'
   
 ) UNPIVOT INCLUDE NULLS (value FOR field IN ("BuyerAgentAOR", "ListAgentAOR", "Flooring", "ViewYN", "WaterfrontYN", "BasementYN", "PoolPrivateYN", "OriginalListPrice", "ListingKey", "CloseDate", "ClosePrice", "ListAgentFirstName", "ListAgentLastName", "Latitude", "Longitude", "UnparsedAddress", "PropertyType", "LivingArea", "ListPrice", "DaysOnMarket", "ListOfficeName", "BuyerOfficeName", "CoListOfficeName", "ListAgentFullName", "CoListAgentFirstName", "CoListAgentLastName", "BuyerAgentMlsId", "BuyerAgentFirstName", "BuyerAgentLastName", "FireplacesTotal", "AssociationFeeFrequency", "AboveGradeFinishedArea", "ListingKeyNumeric", "MLSAreaMajor", "TaxAnnualAmount", "CountyOrParish", "MlsStatus", "ElementarySchool", "AttachedGarageYN", "ParkingTotal", "BuilderName", "PropertySubType", "LotSizeAcres", "SubdivisionName", "BuyerOfficeAOR", "YearBuilt", "StreetNumberNumeric", "ListingId", "BathroomsTotalInteger", "City", "TaxYear", "BuildingAreaTotal", "BedroomsTotal", "ContractStatusChangeDate", "ElementarySchoolDistrict", "CoBuyerAgentFirstName", "PurchaseContractDate", "ListingContractDate", "BelowGradeFinishedArea", "BusinessType", "StateOrProvince", "CoveredSpaces", "MiddleOrJuniorSchool", "FireplaceYN", "Stories", "HighSchool", "Levels", "LotSizeDimensions", "LotSizeArea", "MainLevelBedrooms", "NewConstructionYN", "GarageSpaces", "HighSchoolDistrict", "PostalCode", "AssociationFee", "LotSizeSquareFeet", "MiddleOrJuniorSchoolDistrict", "OriginatingSystemName", "OriginatingSystemSubName"))

@@ -195,8 +195,10 @@ def combine(
         raise FileNotFoundError(f"no file matches {dataset.pattern!r}")
     keep = F.col("category") == F.lit(category)
     kept_path = f"{out_dir}/_kept"
-    stacked.where(keep).drop("category").write.mode("overwrite").parquet(kept_path)
-    kept = spark.read.parquet(kept_path)
+    # A folder's rows lie apart, so that writing its file reads no other's.
+    kept = stacked.where(keep).drop("category")
+    kept.write.mode("overwrite").partitionBy("folder").parquet(kept_path)
+    kept = spark.read.schema(kept.schema).parquet(kept_path)
     counts = _stored_over(_row_counts(records, names, dataset, kept), f"{out_dir}/_counts")
     types = layouts.types(dataset.layout)
     long = (

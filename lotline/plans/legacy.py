@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lotline.functions.text import null_token, parse_double, render_double
 from lotline.operators.profiles import inferred_types
 from lotline.plans.combine import RESIDENTIAL, Dataset, aligned_pairs, stack_by_name
+from lotline.session import stored
 from lotline.sinks.csv_snapshots import WRITE_OPTIONS
 from lotline.sources.csv_records import (
     data_records,
@@ -79,6 +80,7 @@ def legacy_cell(cell: Column, file_type: Column, folder_type: Column) -> Column:
 def stacked_types(records: DataFrame, dataset: Dataset) -> tuple[DataFrame, DataFrame]:
     """Per file a map column -> inferred type, and per folder a map column -> stacked type."""
     headers = select_files(file_headers(records), dataset.pattern, "_filled", is_board_folder(F.col("folder")))
+    headers = stored(headers.select("file_path", "folder", "names"), "headers")
     data = with_header(data_records(records), headers.select("file_path", "names"))
     types = inferred_types(headers, data).join(headers.select("file_path", "folder"), "file_path")
     per_file = types.groupBy("file_path").agg(
@@ -129,7 +131,8 @@ def legacy_combine(spark: SparkSession, records: DataFrame, dataset: Dataset, ou
     for r in name_rows:
         groups.setdefault(tuple(r["folder_names"]), []).append(r["folder"])
     for cols, folders in groups.items():
-        wide = done.where(F.col("folder").isin(folders)).select(
+        # Each range of rows is one task's, so the parts of a file follow each other in source order.
+        wide = done.where(F.col("folder").isin(folders)).orderBy("folder", "file_path", "record_no").select(
             "folder", *[F.element_at("texts", i + 1).alias(c) for i, c in enumerate(cols)])
         (
             wide.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

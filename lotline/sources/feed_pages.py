@@ -29,12 +29,6 @@ _SPARK = {
 }
 
 
-def record_schema(layouts: Layouts, layout: str = SOLD_REQUEST) -> T.StructType:
-    """The typed record struct of a layout's distinct fields."""
-    types = layouts.types(layout)
-    return T.StructType([T.StructField(f, _SPARK[types[f]]) for f in layouts.fields(layout)])
-
-
 def page_schema(records: T.StructType) -> T.StructType:
     return T.StructType([
         T.StructField("value", T.ArrayType(records)),
@@ -81,24 +75,22 @@ def page_records(pages: DataFrame, layouts: Layouts, layout: str = SOLD_REQUEST,
     """
     keep = PAGE_COLUMNS if keep is None else keep
     types = layouts.types(layout)
-    schema = page_schema(record_schema(layouts, layout))
     fields = layouts.fields(layout)
+    # The parser would turn any value into text, so text fields are read with the kind of their value.
+    kinds = [T.StructField(f, T.VariantType() if types[f] == "string" else _SPARK[types[f]]) for f in fields]
+    read = {"string": _text, "double": _number}
     return (
         pages.where(ok())
-        .select(*keep, F.from_json(_text_kept(F.col("body"), types), schema, {"dateFormat": "yyyy-MM-dd"})["value"].alias("value"))
+        .select(*keep, F.from_json("body", page_schema(T.StructType(kinds)), {"dateFormat": "yyyy-MM-dd"})["value"].alias("value"))
         .select(*keep, F.posexplode("value").alias("pos", "r"))
         .select(*keep, (F.col("pos") + 1).cast("int").alias("position"),
-                *[_number(F.col("r")[f]).alias(f) if types[f] == "double" else F.col("r")[f].alias(f) for f in fields])
+                *[read.get(types[f], lambda value: value)(F.col("r")[f]).alias(f) for f in fields])
     )
 
 
-def _text_kept(body: Column, types: dict[str, str]) -> Column:
-    """The body with null for each number or flag in a string field, which the parser would turn into text.
-
-    Names are matched with their quotes, which are escaped within a JSON text, so no value is taken for a field.
-    """
-    names = "|".join(f for f, kind in types.items() if kind == "string")
-    return F.regexp_replace(body, rf'("(?:{names})"\s*:\s*)(?:-?[0-9][-+0-9.eE]*|true|false)', "$1null")
+def _text(value: Column) -> Column:
+    """The text of a JSON value that is one; numbers, flags, objects and arrays in its place are null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def _number(value: Column) -> Column:

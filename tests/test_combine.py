@@ -70,3 +70,34 @@ def test_profile_of_the_combined_fields(spark, data_root, tables_name):
             want.add((folder, dataset, field, len(values), len(filled), len(order), *((order[0], order[-1]) if order else (None, None)), median))
     got = [tuple(r) for r in jobs.combined_field_profile(spark, d).collect()]
     assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_published_and_quarantined_sales(spark, data_root, tables_name, scratch):
+    d = os.path.join(data_root, tables_name)
+    rows, types = defaultdict(dict), {}
+    for fields in oracles.layouts(d).values():
+        for field, kind in fields:
+            types.setdefault(field, kind)
+    for folder, path, no, field, value in oracles.combine(d, "Sold*.csv", "sold"):
+        rows[(folder, path, no)][field] = value
+    parsed = oracles.parsed_files(d)
+    raw = {(path, no): dict(zip(names, cells)) for path, (_h, names, data) in parsed.items() for no, cells in data}
+    reasons, last = {}, {}
+    for place, r in sorted(rows.items()):
+        bad = any(c not in oracles.NULL_TOKENS and types.get(n, "string") != "string" and oracles.parse_typed(c, types[n]) is None
+                  for n, c in raw[place[1:]].items())
+        found = {"no_key": r["ListingKey"] is None, "no_close_date": r["CloseDate"] is None,
+                 "no_price": r["ClosePrice"] is None or float(r["ClosePrice"]) <= 0, "bad_cell": bad}
+        reasons[place] = sorted(k for k, v in found.items() if v)
+        if not reasons[place]:
+            last[(place[0], r["ListingKey"])] = place
+    want = {(*place, tuple(why), "quarantined" if why else "published" if place in last.values() else "superseded") for place, why in reasons.items()}
+    for _ in range(2):  # a second run gives the same tables
+        got = [(r.folder, r.file_path, r.record_no, tuple(r.reasons), r.outcome) for r in jobs.publish_sales_table(spark, d, out_dir=scratch).collect()]
+        assert len(got) == len(want) and set(got) == want
+        published = spark.read.parquet(f"{scratch}/published")
+        assert {(r.folder, r.ListingKey): (r.folder, r.file_path, r.record_no) for r in published.collect()} == last
+        aside = {(r.folder, r.file_path, r.record_no): r.cells["City"] for r in spark.read.parquet(f"{scratch}/quarantined").collect()}
+        assert aside == {p: raw[p[1:]].get("City") for p, why in reasons.items() if why}
+    assert dict(published.dtypes)["CloseDate"] == "date" and dict(published.dtypes)["ClosePrice"] == "double"

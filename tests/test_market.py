@@ -1,6 +1,7 @@
 """Histories of properties and market reports against plain Python versions."""
 
 import datetime as dt
+import math
 import os
 import statistics
 from collections import defaultdict
@@ -143,3 +144,23 @@ def test_no_records(spark, small, scratch):
     tables.table(spark, small, tables.FIELD_LAYOUTS).write.parquet(f"{scratch}/field_layouts.parquet")
     for job in (market.listing_history, market.monthly_market_report, market.office_market_share, market.monthly_housing_supply):
         assert job(spark, scratch).collect() == []
+
+
+def test_comparable_sales(spark, tables_dir, records):
+    def usable(r):
+        return (r["PropertyType"] == "Residential" and r["PropertySubType"] is not None and r["LivingArea"] and 0 < r["LivingArea"] < math.inf
+                and r["Latitude"] and r["Longitude"] and abs(r["Latitude"]) <= 90 and abs(r["Longitude"]) <= 180)
+
+    homes = [r for r in latest(records) if usable(r)]
+    sold = [r for r in homes if r["MlsStatus"] == "Closed" and r["ClosePrice"] is not None and r["CloseDate"]
+            and dt.date(2026, 1, 1) <= r["CloseDate"] < dt.date(2026, 7, 1)]
+    want = []
+    for h in (r for r in homes if r["MlsStatus"] == "Active"):
+        near = []
+        for s in sold:
+            if s["PropertySubType"] == h["PropertySubType"] and 5 * abs(s["LivingArea"] - h["LivingArea"]) <= h["LivingArea"]:
+                a, b, c, d = map(math.radians, (h["Latitude"], s["Latitude"], h["Longitude"], s["Longitude"]))
+                angle = math.sin((a - b) / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin((c - d) / 2) ** 2
+                near.append((int(2 * 6_371_000 * math.asin(math.sqrt(angle)) + 0.5), -s["CloseDate"].toordinal(), s["record_id"], s["ClosePrice"]))
+        want += [(h["record_id"], k, i, m, price) for k, (m, _day, i, price) in enumerate(sorted(near)[:5], 1)]
+    assert want and plain(market.comparable_sales(spark, tables_dir).collect()) == plain(want)

@@ -68,10 +68,10 @@ def _page(spark, values):
 
 
 def test_values_of_the_wrong_json_kind_are_null(spark, small):
-    wrong = {"City": 123, "ListPrice": "NaN", "CloseDate": "2026", "ListingKey": True}
+    wrong = {"City": 123, "ListPrice": "NaN", "CloseDate": "2026", "ListingKey": True, "Flooring": {"a": "b"}, "MlsStatus": ["Closed"]}
     right = {"City": 'say "City": 5', "ListPrice": 12500000.0, "CloseDate": "2026-02-03", "ListingKey": "7"}
     rows = page_records(_page(spark, [wrong, right]), tables.layouts(spark, small)).orderBy("position").collect()
-    assert [rows[0][f] for f in wrong] == [None] * 4
+    assert [rows[0][f] for f in wrong] == [None] * 6
     assert [str(rows[1][f]) for f in right] == ['say "City": 5', "12500000.0", "2026-02-03", "7"]
 
 
