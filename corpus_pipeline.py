@@ -25,7 +25,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a language; where the label is missing, the prediction takes its place.
+    """Drop texts without a language: null, empty or without a letter. A missing label is replaced by the prediction.
 
     If no text is labelled, none can be predicted, and only those without a letter are dropped.
     """
@@ -39,28 +39,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, the one with the largest identifier. A null text equals an empty one."""
     rows = _keyed(docs)
     kept = exact_duplicates(rows, "key").where("kept").select("key")
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest identifier of each group of near duplicates; those without words all stay."""
     rows = _keyed(docs)
     kept = near_duplicates(rows, "key").where("key = component_id").select("key")
     return rows.join(kept, "key", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark. A null text holds none."""
     rows = _keyed(docs)
     clean = contaminated_documents(rows, benchmark(spark, tables_dir), "key").where("not contaminated").select("key")
     return rows.join(clean, "key", "left_semi").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The pieces of each document that is left."""
+    """The pieces of each document that is left; a null or empty text has none."""
     return encode_texts(docs, piece_model())
 
 
