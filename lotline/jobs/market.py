@@ -6,6 +6,8 @@ and returns the job's result rows.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -199,3 +201,32 @@ def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01
         if whole or left.isEmpty():
             return found
         width *= 4
+
+
+#: What a sale fetched or was offered for, which no estimate may know.
+PRICES = ["ClosePrice", "ListPrice", "OriginalListPrice"]
+
+
+def estimate_sale_prices(spark: SparkSession, tables_dir: str, first: str = "2026-04-01", end: str = "2026-07-01") -> DataFrame:
+    """Estimates for the residential sales closed in [first, end), learned from those closed before.
+
+    A linear regression of the price's logarithm on those of the numbers that
+    describe a home; a missing number counts as zero and has a weight of its
+    own.  No estimate goes beyond what has been paid before.  Without earlier
+    sales there is nothing to learn, and every estimate is 1.
+    """
+    records = _records(spark, tables_dir)
+    numbers = [f for f, kind in records.dtypes if kind in ("double", "bigint") and f not in ("record_id", *PRICES)]
+    sales = closed_sales(records.where(F.col("ClosePrice") > 0), ["record_id", "CloseDate", "ClosePrice", *numbers])
+    known = {f: F.coalesce(F.abs(f) < float("inf"), F.lit(False)) for f in numbers}
+    size = [F.when(known[f], F.signum(f) * F.log1p(F.abs(f))).otherwise(0.0) for f in numbers]
+    features = array_to_vector(F.array(*size, *[known[f].cast("double") for f in numbers])).alias("features")
+    rows = stored(sales.select("record_id", "CloseDate", F.col("ClosePrice").alias("close_price"), F.log("ClosePrice").alias("label"), features), "sale-features")
+    learned = rows.where((F.col("CloseDate") < first) & (F.col("label") < float("inf")))
+    asked = rows.where((F.col("CloseDate") >= first) & (F.col("CloseDate") < end))
+    low, high = learned.agg(F.min("label"), F.max("label")).first()
+    if low is None:
+        return asked.select("record_id", "close_price", F.lit(1.0).alias("estimate"))
+    model = LinearRegression(regParam=1e-3).fit(learned)
+    estimate = F.exp(F.greatest(F.lit(low), F.least(F.lit(high), F.col("prediction"))))
+    return model.transform(asked).select("record_id", "close_price", estimate.alias("estimate"))

@@ -164,3 +164,20 @@ def test_comparable_sales(spark, tables_dir, records):
                 near.append((int(2 * 6_371_000 * math.asin(math.sqrt(angle)) + 0.5), -s["CloseDate"].toordinal(), s["record_id"], s["ClosePrice"]))
         want += [(h["record_id"], k, i, m, price) for k, (m, _day, i, price) in enumerate(sorted(near)[:5], 1)]
     assert want and plain(market.comparable_sales(spark, tables_dir).collect()) == plain(want)
+
+
+def test_price_estimates_are_close_and_blind_to_prices(spark, data_root, scratch):
+    d = os.path.join(data_root, "sf0.1")
+    found = sales(r for r in oracles.rows(d, "property_records") if r["ClosePrice"] and r["ClosePrice"] > 0)
+    price = {r["record_id"]: r["ClosePrice"] for r in found if dt.date(2026, 4, 1) <= r["CloseDate"] < dt.date(2026, 7, 1)}
+    got = market.estimate_sale_prices(spark, d).collect()
+    assert {r.record_id: r.close_price for r in got} == price and len(got) == len(price)
+    error = lambda estimate: statistics.median(abs(estimate(r) - r.close_price) / r.close_price for r in got)
+    middle = statistics.median(r["ClosePrice"] for r in found if r["CloseDate"] < dt.date(2026, 4, 1))
+    assert error(lambda r: r.estimate) <= error(lambda r: middle) / 2
+
+    later = F.coalesce(F.col("CloseDate") >= "2026-04-01", F.lit(False))
+    changed = {c: F.when(later & (F.col(c) > 0), F.col(c) * 3 + 7).otherwise(F.col(c)) for c in market.PRICES}
+    tables.table(spark, d, tables.PROPERTY_RECORDS).withColumns(changed).write.parquet(f"{scratch}/property_records.parquet")
+    again = {r.record_id: r.estimate for r in market.estimate_sale_prices(spark, scratch).collect()}
+    assert again == pytest.approx({r.record_id: r.estimate for r in got}, rel=1e-9)
