@@ -96,8 +96,12 @@ def combined_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = stored(counts.select(*groups, "value", "n", number("bigint"), number("double")), "value-counts")
     order = F.when(F.col("value").isNotNull(), F.struct("bigint", "double", "value"))
     profile = counts.groupBy(*groups).agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
-        F.count("value").alias("distinct_values"), F.min_by("value", order).alias("smallest"), F.max_by("value", order).alias("largest"))
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.min_by("value", order).alias("smallest"),
+        F.max_by("value", order).alias("largest"),
+    )
     middle = [medians(counts.where(F.col(kind).isNotNull()), groups, kind) for kind in ("bigint", "double")]
     return profile.join(middle[0].unionByName(middle[1]), groups, "left")
 
@@ -110,7 +114,8 @@ def combine_after_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     root = out_dir or run_folder(spark, "refresh")
     layouts = tables.layouts(spark, tables_dir)
-    received, pages, records = (tables.table(spark, tables_dir, t) for t in (tables.PROPERTY_RECORDS, tables.FEED_PAGES, tables.SNAPSHOT_ROWS))
+    received, pages, records = (
+        tables.table(spark, tables_dir, t) for t in (tables.PROPERTY_RECORDS, tables.FEED_PAGES, tables.SNAPSHOT_ROWS))
     late = late_report(received).where("needs_refresh").select("dataset", "period").collect()
     out = None
     for name, dataset in DATASETS.items():

@@ -36,10 +36,8 @@ def versions(records: DataFrame, key: str, fields: list[str]) -> DataFrame:
     a key with very many records is spread over many tasks.
     """
     state = F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), 256)
-    rows = stored(
-        records.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), *RECEIVED, F.to_date("received_at").alias("day"), state.alias("state")),
-        "record-states",
-    )
+    keyed = records.where(F.col(key).isNotNull()).withColumns({"key": F.col(key), "day": F.to_date("received_at"), "state": state})
+    rows = stored(keyed.select("key", *RECEIVED, "day", "state"), "record-states")
     day, days = Window.partitionBy("key", "day").orderBy(*RECEIVED), Window.partitionBy("key").orderBy("day")
     last = rows.groupBy("key", "day").agg(F.max_by("state", F.struct(*RECEIVED)).alias("state"))
     last = last.select("key", "day", F.lag("state").over(days).alias("day_before"))
@@ -49,10 +47,17 @@ def versions(records: DataFrame, key: str, fields: list[str]) -> DataFrame:
         .where(~F.col("state").eqNullSafe(F.col("before"))).select("key", "day", *RECEIVED), "record-versions")
     of_day = begun.groupBy("key", "day").agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"))
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
-    of_day = of_day.select("key", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"), F.lead("first").over(days).alias("next_day"))
+    of_day = of_day.select(
+        "key", "day",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"),
+        F.lead("first").over(days).alias("next_day"),
+    )
     return begun.join(of_day, ["key", "day"]).select(
-        "record_id", (F.col("offset") + F.row_number().over(day)).cast("bigint").alias("version"), F.col("received_at").alias("valid_from"),
-        F.coalesce(F.lead("received_at").over(day), F.col("next_day")).alias("valid_to"))
+        "record_id",
+        (F.col("offset") + F.row_number().over(day)).cast("bigint").alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.coalesce(F.lead("received_at").over(day), F.col("next_day")).alias("valid_to"),
+    )
 
 
 def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +104,13 @@ def office_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     A sale has a listing and a buying side; sides without an office count in
     the whole but have no row.
     """
-    sales = closed_sales(_records(spark, tables_dir), ["CloseDate", "CountyOrParish", "ListOfficeName", "BuyerOfficeName", "ClosePrice"])
+    columns = ["CloseDate", "CountyOrParish", "ListOfficeName", "BuyerOfficeName", "ClosePrice"]
+    sales = closed_sales(_records(spark, tables_dir), columns)
     quarter = F.concat(F.year("CloseDate"), F.lit("Q"), F.quarter("CloseDate"))
     side = F.explode(F.array(place_name("ListOfficeName"), place_name("BuyerOfficeName"))).alias("office")
-    offices = stored(
-        sales.select(quarter.alias("quarter"), place_name("CountyOrParish").alias("county"), side, "ClosePrice")
-        .groupBy("quarter", "county", "office").agg(F.count(F.lit(1)).alias("sides"), F.sum("ClosePrice").alias("volume")), "office-sides")
+    sides = sales.select(quarter.alias("quarter"), place_name("CountyOrParish").alias("county"), side, "ClosePrice")
+    offices = sides.groupBy("quarter", "county", "office").agg(
+        F.count(F.lit(1)).alias("sides"), F.sum("ClosePrice").alias("volume"))
     whole = Window.partitionBy("quarter", "county")
     named = F.coalesce(F.col("office"), F.lit("")) != ""
     return (
@@ -120,11 +126,12 @@ def monthly_housing_supply(spark: SparkSession, tables_dir: str, first: str = "2
     it is for sale, a home gives the months in which that begins and ends;
     running totals over the months do the rest.
     """
-    columns = ["PropertyType", "City", "MlsStatus", "ListingContractDate", "PurchaseContractDate", "ContractStatusChangeDate", "CloseDate"]
+    ends = ["PurchaseContractDate", "ContractStatusChangeDate", "CloseDate"]
+    columns = ["PropertyType", "City", "MlsStatus", "ListingContractDate", *ends]
     current = latest(_records(spark, tables_dir), "ListingKey", RECEIVED, columns)
     homes = current.where((F.col("PropertyType") == RESIDENTIAL) & F.col("ListingContractDate").isNotNull())
     listed, active = F.col("ListingContractDate"), F.coalesce(F.col("MlsStatus") == "Active", F.lit(False))
-    gone = F.least("PurchaseContractDate", "ContractStatusChangeDate", "CloseDate")
+    gone = F.least(*ends)
     month = lambda d: F.trunc(d, "month")
     # For sale at a month's end from the month of the listing until before the month in which it ends.
     offered = active | F.coalesce(month(gone) > month(listed), F.lit(False))
@@ -140,20 +147,23 @@ def monthly_housing_supply(spark: SparkSession, tables_dir: str, first: str = "2
     rows = homes.select(place_name("City").alias("city"), F.inline(changes)).where(F.col("month") <= end)
     # What happened before the first month only matters for the homes on sale.
     rows = rows.withColumn("month", F.when(F.col("month") >= start, F.col("month"))).groupBy("city", "month").agg(*sums)
-    grid = homes.select(place_name("City").alias("city")).distinct().select(
-        "city", F.explode(F.concat(F.array(F.lit(None).cast("date")), F.sequence(start, end, F.expr("interval 1 month")))).alias("month"))
+    months = F.concat(F.array(F.lit(None).cast("date")), F.sequence(start, end, F.expr("interval 1 month")))
+    grid = homes.select(place_name("City").alias("city")).distinct().withColumn("month", F.explode(months))
     same = grid["city"].eqNullSafe(rows["city"]) & grid["month"].eqNullSafe(rows["month"])
-    whole = grid.join(rows, same, "left").select(grid["city"], grid["month"], *[F.coalesce(c, F.lit(0)).alias(c) for c in ("new", "change", "sold")])
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("new", "change", "sold")]
+    whole = grid.join(rows, same, "left").select(grid["city"], grid["month"], *counts)
     upto = Window.partitionBy("city").orderBy(F.asc_nulls_first("month")).rowsBetween(Window.unboundedPreceding, 0)
     return whole.withColumn("for_sale", F.sum("change").over(upto)).where(F.col("month").isNotNull()).select(
-        period_label(F.col("month")).alias("period"), "city", F.col("new").alias("new_listings"), "for_sale", F.col("sold").alias("sales"),
+        period_label(F.col("month")).alias("period"), "city",
+        F.col("new").alias("new_listings"), "for_sale", F.col("sold").alias("sales"),
         F.when(F.col("sold") > 0, F.col("for_sale") / F.col("sold")).alias("months_of_supply"))
 
 
 EARTH_RADIUS = 6_371_000.0
 
 
-def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01-01", end: str = "2026-07-01", count: int = 5) -> DataFrame:
+def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01-01", end: str = "2026-07-01",
+                     count: int = 5) -> DataFrame:
     """For every home on the market, the ``count`` nearest similar homes sold in [first, end), with distance and price.
 
     Similar homes are of the same subtype, with a living area within a fifth
@@ -162,7 +172,8 @@ def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01
     The other homes are joined again with cubes four times as wide, so a home
     meets few sales where there are many, and far ones only where there are few.
     """
-    columns = ["record_id", "PropertyType", "PropertySubType", "MlsStatus", "LivingArea", "Latitude", "Longitude", "CloseDate", "ClosePrice"]
+    columns = ["record_id", "PropertyType", "PropertySubType", "MlsStatus", "LivingArea", "Latitude", "Longitude",
+               "CloseDate", "ClosePrice"]
     current = latest(_records(spark, tables_dir), "ListingKey", RECEIVED, columns)
     lat, lon, area = F.col("Latitude"), F.col("Longitude"), F.col("LivingArea")
     usable = current.where(
@@ -170,9 +181,12 @@ def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01
         & (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & (lat != 0) & (lon != 0))
     lat, lon = F.radians(lat), F.radians(lon)
     points = stored(usable.select(
-        "record_id", F.col("PropertySubType").alias("kind"), "MlsStatus", area.alias("area"), "CloseDate", "ClosePrice", lat.alias("lat"), lon.alias("lon"),
-        F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at")), "homes")
-    sold = (F.col("MlsStatus") == CLOSED) & F.col("ClosePrice").isNotNull() & F.col("CloseDate").between(first, F.date_sub(F.lit(end).cast("date"), 1))
+        "record_id", F.col("PropertySubType").alias("kind"), "MlsStatus", area.alias("area"), "CloseDate", "ClosePrice",
+        lat.alias("lat"), lon.alias("lon"),
+        F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)).alias("at"),
+    ), "homes")
+    sold = (F.col("MlsStatus") == CLOSED) & F.col("ClosePrice").isNotNull()
+    sold &= (F.col("CloseDate") >= first) & (F.col("CloseDate") < end)
     sales = points.where(sold).select(
         "kind", "at", F.col("record_id").alias("sale_id"), F.col("area").alias("sale_area"), F.col("lat").alias("sale_lat"),
         F.col("lon").alias("sale_lon"), F.col("CloseDate").alias("closed"), F.col("ClosePrice").alias("close_price"))
@@ -189,9 +203,10 @@ def comparable_sales(spark: SparkSession, tables_dir: str, first: str = "2026-01
         homes = left.withColumn("cube", cube)
         for k in range(3):
             homes = homes.withColumn(f"c{k}", F.explode(F.transform(steps, lambda s: F.col("cube")[k] + s)))
-        there = sales.withColumn("cube", cube).select(*[F.col("cube")[k].alias(f"c{k}") for k in range(3)], *[c for c in sales.columns if c != "at"])
-        pairs = homes.join(there, ["kind", "c0", "c1", "c2"]).where(5 * F.abs(F.col("area") - F.col("sale_area")) <= F.col("area"))
-        ranked = pairs.withColumn("distance_m", distance).withColumn("sale_rank", F.row_number().over(nearest)).where(F.col("sale_rank") <= count)
+        there = sales.withColumns({f"c{k}": cube[k] for k in range(3)}).drop("at")
+        similar = 5 * F.abs(F.col("area") - F.col("sale_area")) <= F.col("area")
+        pairs = homes.join(there, ["kind", "c0", "c1", "c2"]).where(similar).withColumn("distance_m", distance)
+        ranked = pairs.withColumn("sale_rank", F.row_number().over(nearest)).where(F.col("sale_rank") <= count)
         ranked = stored(ranked.select("record_id", "sale_rank", "sale_id", "distance_m", "close_price"), "near-sales")
         if not whole:
             done = ranked.where((F.col("sale_rank") == count) & (F.col("distance_m") < width - 1)).select("record_id")
@@ -221,7 +236,8 @@ def estimate_sale_prices(spark: SparkSession, tables_dir: str, first: str = "202
     known = {f: F.coalesce(F.abs(f) < float("inf"), F.lit(False)) for f in numbers}
     size = [F.when(known[f], F.signum(f) * F.log1p(F.abs(f))).otherwise(0.0) for f in numbers]
     features = array_to_vector(F.array(*size, *[known[f].cast("double") for f in numbers])).alias("features")
-    rows = stored(sales.select("record_id", "CloseDate", F.col("ClosePrice").alias("close_price"), F.log("ClosePrice").alias("label"), features), "sale-features")
+    price = F.col("ClosePrice").alias("close_price")
+    rows = stored(sales.select("record_id", "CloseDate", price, F.log("ClosePrice").alias("label"), features), "sale-features")
     learned = rows.where((F.col("CloseDate") < first) & (F.col("label") < float("inf")))
     asked = rows.where((F.col("CloseDate") >= first) & (F.col("CloseDate") < end))
     low, high = learned.agg(F.min("label"), F.max("label")).first()

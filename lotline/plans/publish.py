@@ -18,7 +18,8 @@ from lotline.session import stored
 PLACE = ["folder", "file_path", "record_no"]
 
 
-def publish_sales(spark: SparkSession, records: DataFrame, layouts: Layouts, out_dir: str, category: str = RESIDENTIAL) -> DataFrame:
+def publish_sales(spark: SparkSession, records: DataFrame, layouts: Layouts, out_dir: str,
+                  category: str = RESIDENTIAL) -> DataFrame:
     """Write ``<out_dir>/published`` and ``<out_dir>/quarantined``, each whole; return each record's outcome.
 
     Reasons to set a record aside: no_key, no_close_date, no_price (none above
@@ -42,10 +43,14 @@ def publish_sales(spark: SparkSession, records: DataFrame, layouts: Layouts, out
         F.when(value("ListingKey").isNull(), "no_key"), F.when(price.isNull() | (price <= 0), "no_price")))
     judged = stored(rows.select(*PLACE, "by_name", value("ListingKey").alias("key"), reasons.alias("reasons")), "judged-sales")
     usable = judged.where(F.size("reasons") == 0)
-    last = usable.groupBy("folder", "key").agg(F.max(F.struct("file_path", "record_no")).alias("last")).select("last.*", F.lit("published").alias("outcome"))
+    last = usable.groupBy("folder", "key").agg(F.max(F.struct("file_path", "record_no")).alias("last"))
+    last = last.select("last.*", F.lit("published").alias("outcome"))
     outcome = F.when(F.size("reasons") > 0, "quarantined").otherwise(F.coalesce("outcome", F.lit("superseded"))).alias("outcome")
-    placed = stored(judged.join(last, ["file_path", "record_no"], "left").select(*PLACE, "by_name", "reasons", outcome), "placed-sales")
+    placed = judged.join(last, ["file_path", "record_no"], "left")
+    placed = stored(placed.select(*PLACE, "by_name", "reasons", outcome), "placed-sales")
     fields = [value(f).alias(f) for f in layouts.fields(SOLD_FILES.layout)]
-    placed.where("outcome = 'published'").select(*PLACE, *fields).write.mode("overwrite").parquet(f"{out_dir}/published")
-    placed.where("outcome = 'quarantined'").select(*PLACE, "reasons", F.col("by_name").alias("cells")).write.mode("overwrite").parquet(f"{out_dir}/quarantined")
+    published = placed.where("outcome = 'published'").select(*PLACE, *fields)
+    published.write.mode("overwrite").parquet(f"{out_dir}/published")
+    aside = placed.where("outcome = 'quarantined'").select(*PLACE, "reasons", F.col("by_name").alias("cells"))
+    aside.write.mode("overwrite").parquet(f"{out_dir}/quarantined")
     return placed.select(*PLACE, "reasons", "outcome")

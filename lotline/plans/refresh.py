@@ -18,7 +18,7 @@ from lotline.plans.combine import RESIDENTIAL, Dataset, aligned_pairs, combine,
 from lotline.plans.feed_extract import Feed, feed_extract, scoped_pages
 from lotline.plans.roundtrip import read_written
 from lotline.session import stored
-from lotline.sources.csv_records import folder_of, is_board_folder
+from lotline.sources.csv_records import decoded_path, folder_of, is_board_folder
 from lotline.sources.feed_pages import page_meta, slice_end, slice_start
 
 
@@ -51,47 +51,66 @@ def combined_digests(records: DataFrame, dataset: Dataset, layouts: Layouts, cat
     typed = F.transform(aligned_pairs(F.col("folder_names"), F.col("cells")), lambda p: F.struct(
         p["field"].alias("field"), typed_cell(p["cell"], p["field"], types).alias("value")))
     filled = F.array_sort(F.filter(typed, lambda p: p["value"].isNotNull()))
-    rows = stacked.where(F.col("category") == category).join(names, "folder").select("folder", F.sha2(F.to_json(filled), 256).alias("digest"))
+    kept = stacked.where(F.col("category") == category).join(names, "folder")
+    rows = kept.select("folder", F.sha2(F.to_json(filled), 256).alias("digest"))
     counts = rows.groupBy("folder", "digest").agg(F.count(F.lit(1)).alias("n"))
     return counts.union(names.select("folder", F.lit(None).cast("string"), F.lit(0).cast("long")))
 
 
-def refresh_combined(spark: SparkSession, pages: DataFrame, records: DataFrame, layouts: Layouts, feed: Feed, dataset: Dataset,
-                     periods: list[str], out_dir: str, category: str = RESIDENTIAL) -> DataFrame:
+def refresh_combined(
+    spark: SparkSession,
+    pages: DataFrame,
+    records: DataFrame,
+    layouts: Layouts,
+    feed: Feed,
+    dataset: Dataset,
+    periods: list[str],
+    out_dir: str,
+    category: str = RESIDENTIAL,
+) -> DataFrame:
     """Refresh the months ``periods`` of one dataset for every board, and combine again what has changed.
 
-    Writes below ``out_dir``: the new snapshots (``snapshots/source=<board>/period=<yyyyMM>``), the combined file of each changed
-    folder (``combined/...``), and ``_not_refreshed`` with the boards' months whose pages don't cover them.  Returns a row for
-    each folder that has files: folder, refreshed months, rows_before, rows_after and whether the combined rows differ.
+    Writes below ``out_dir``: the new snapshots
+    (``snapshots/source=<board>/period=<yyyyMM>``), the combined file of each
+    changed folder (``combined/...``), and ``_not_refreshed`` with the boards'
+    months whose pages don't cover them.  Returns a row for each folder that
+    has files: folder, refreshed months, rows_before, rows_after and whether
+    the combined rows differ.
     """
     chains = resolve(page_meta(scoped_pages(pages, feed.name, periods)))
     ready = stored(covered_months(chains), "covered-months")
-    boards = pages.select("source").distinct().withColumn("period", F.explode(F.array(*map(F.lit, periods)).cast("array<string>")))
+    flagged = F.array(*map(F.lit, periods)).cast("array<string>")
+    boards = pages.select("source").distinct().withColumn("period", F.explode(flagged))
     boards.join(ready, ["source", "period"], "left_anti").write.mode("overwrite").parquet(f"{out_dir}/_not_refreshed")
     snapshots = f"{out_dir}/snapshots"
     feed_extract(spark, pages, layouts, feed, periods, snapshots, resolved=chains, only=ready)
 
-    prefix = dataset.pattern.split("*")[0]
+    # The new snapshots take the names of the files that they replace, each with the name of its part.
+    named = F.concat("source", F.lit("/" + dataset.pattern.split("*")[0]), "period")
     old = stored(parsed(records.where(is_board_folder(folder_of(F.col("file_path"))))), "old-records")
-    replaced = ready.select(F.concat("source", F.lit(f"/{prefix}"), "period", F.lit(".csv")).alias("file_path"))
-    path = F.col("file_path")
-    source = F.url_decode(F.replace(F.regexp_extract(path, "source=([^/]*)/", 1), F.lit("+"), F.lit("%2B")))
-    name = F.concat(source, F.lit(f"/{prefix}"), F.regexp_extract(path, "period=([0-9]{6})", 1), F.lit("-"), F.regexp_extract(path, "[^/]*$", 0))
-    kept = old.join(replaced, "file_path", "left_anti")
-    written = read_written(spark, snapshots).select(name.alias("file_path"), "record_no", "cells") if not ready.isEmpty() else kept.limit(0)
-    # Months of an earlier run may lie there as well.
-    now = written.join(ready.select(F.concat("source", F.lit(f"/{prefix}"), "period").alias("month")), F.substring_index("file_path", "-part-", 1) == F.col("month"), "left_semi")
-    new = stored(kept.unionByName(now), "new-records")
+    new = old.join(ready.select(F.concat(named, F.lit(".csv")).alias("file_path")), "file_path", "left_anti")
+    if not ready.isEmpty():
+        path = F.col("file_path")
+        written = read_written(spark, snapshots).withColumns({
+            "source": decoded_path(F.regexp_extract(path, "source=([^/]*)/", 1)),
+            "period": F.regexp_extract(path, "period=([0-9]{6})", 1),
+        })
+        # Months of an earlier run may lie there as well.
+        written = written.join(ready, ["source", "period"], "left_semi")
+        part = F.concat(named, F.lit("-"), F.regexp_extract(path, "[^/]*$", 0))
+        new = new.unionByName(written.select(part.alias("file_path"), "record_no", "cells"))
+    new = stored(new, "new-records")
 
     digests = [combined_digests(r, dataset, layouts, category).select("folder", "digest", *[
         F.when(F.lit(side == k), F.col("n")).otherwise(0).alias(c) for k, c in enumerate(("rows_before", "rows_after"))
     ]) for side, r in enumerate((old, new))]
     sums = [F.sum(c).alias(c) for c in ("rows_before", "rows_after")]
     per_row = digests[0].union(digests[1]).groupBy("folder", "digest").agg(*sums)
-    folders = stored(per_row.groupBy("folder").agg(*sums, F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("changed")), "folder-changes")
+    changed = F.bool_or(F.col("rows_before") != F.col("rows_after")).alias("changed")
+    folders = stored(per_row.groupBy("folder").agg(*sums, changed), "folder-changes")
     changed = [r["folder"] for r in folders.where("changed").collect()]
     if changed:
         combine(spark, new, layouts, dataset, f"{out_dir}/combined", category, folder_filter=F.col("folder").isin(changed))
     months = ready.groupBy(F.col("source").alias("folder")).agg(F.sort_array(F.collect_set("period")).alias("refreshed"))
-    return folders.join(months, "folder", "left").select(
-        "folder", F.coalesce("refreshed", F.array().cast("array<string>")).alias("refreshed"), "rows_before", "rows_after", "changed")
+    refreshed = F.coalesce("refreshed", F.array().cast("array<string>")).alias("refreshed")
+    return folders.join(months, "folder", "left").select("folder", refreshed, "rows_before", "rows_after", "changed")

@@ -217,7 +217,7 @@ def _survey(spark: SparkSession, root: str, options: dict) -> list:
     return lines.groupBy("path").agg(first.alias("first"), F.bool_or("open").alias("breaks")).collect()
 
 
-def _decoded(path: Column) -> Column:
+def decoded_path(path: Column) -> Column:
     """A file's path as the file system shows it; a plus sign stands for itself."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
@@ -265,6 +265,6 @@ def read_csv_files(spark: SparkSession, root: str, glob: str = "**/*.csv") -> Da
     before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("path", "start", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    relative = F.regexp_replace(_decoded(F.col("path")), "^.*?" + re.escape(base) + "/", "")
+    relative = F.regexp_replace(decoded_path(F.col("path")), "^.*?" + re.escape(base) + "/", "")
     return found.join(splits, ["path", "start"]).select(
         relative.alias("file_path"), (F.col("id") - F.col("first") + F.col("before")).alias("record_no"), "cells")

@@ -7,8 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotline import tables
-from lotline.jobs import combine as combine_jobs
-from lotline.jobs import feed as feed_jobs
 from lotline.jobs import records as record_jobs
 from lotline.plans.combine import SOLD_FILES, combine
 from lotline.plans.feed_extract import SOLD_FEED, run_resumable
