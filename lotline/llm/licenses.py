@@ -153,8 +153,9 @@ def scan_licenses(
             likely = set(np.unique(owners[np.isin(found.hashes, prefix)]).tolist())
             for doc, n in enumerate(found.counts.tolist()):
                 spans = base.get(doc, [])
-                text = found.hashes[first[doc] : first[doc + 1]] if doc in likely else found.hashes[:0]
-                like = sorted((start, end, b.label, share) for b in blocks for start, end, share in b.blocks(text))
+                text = found.hashes[first[doc] : first[doc + 1]]
+                near = blocks if doc in likely else []
+                like = sorted((start, end, b.label, share) for b in near for start, end, share in b.blocks(text))
                 labels = {label for _, label in spans}
                 places = [place for place, _ in spans]
                 rows.append(
