@@ -62,6 +62,16 @@ def test_hard_negatives_in_several_groups_and_stripes(spark, monkeypatch):
     assert whole and find() == whole
 
 
+@pytest.mark.parametrize("largest", [127, 128, 32768, 2**31])
+def test_largest_entries_at_the_limits_of_number_types(spark, largest):
+    rows = [(0, 1, [largest, -3]), (1, 1, [largest, 5]), (2, 2, [largest // 2, 1]), (3, 2, [largest // 4, -7])]
+    found = hard_negatives(spark.createDataFrame(rows, "id long, label int, v array<bigint>"), F.col("id") == 0, "id", "label", "v")
+    product = lambda i: largest * rows[i][2][0] - 3 * rows[i][2][1]
+    want = [(0, 1, 1, 2, product(1), product(2))]
+    want += [(0, 1, 2, 3, product(1), product(3))] if 100 * product(3) >= 30 * product(1) else []
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_repeated_identifiers_take_part_once(spark):
     rows = _rows(120)
     find = lambda r: sorted(map(tuple, hard_negatives(
