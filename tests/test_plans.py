@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.jobs import combine, feed, records, snapshots
 from lotline.plans.combine import SOLD_FILES, stack_by_name
+from lotline.plans.roundtrip import placed
 from lotline.sources.csv_records import read_csv_files
 
 
@@ -50,3 +51,10 @@ def test_records_are_not_shuffled_by_their_few_file_names(spark, scratch):
         assert "hashpartitioning" not in plan_text(stacked)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_written_records_are_placed_without_a_shuffle(spark, scratch):
+    spark.range(50, numPartitions=4).selectExpr("string(id) a").write.option("header", True).csv(f"{scratch}/out")
+    rows = placed(read_csv_files(spark, scratch).withColumn("all", F.lit(True)), ["all"]).where("record_no > 0")
+    assert "hashpartitioning" not in plan_text(rows)
+    assert sorted((r.number, r.cells[0]) for r in rows.collect()) == [(i + 1, str(i)) for i in range(50)]
