@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lotline import tables
 from lotline.jobs import combine, feed, records, snapshots
 from lotline.plans.combine import SOLD_FILES, stack_by_name
+from lotline.plans.feed_extract import SOLD_FEED, feed_extract
 from lotline.plans.roundtrip import placed
 from lotline.sources.csv_records import read_csv_files
 
@@ -24,8 +26,6 @@ def test_status_filter_is_pushed_to_the_scan(spark, small):
 
 
 def test_counts_read_only_the_columns_they_need(spark, small):
-    from lotline import tables
-
     plan = plan_text(records.late_report(tables.table(spark, small, tables.PROPERTY_RECORDS)))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "received_at" in schema and "LotSizeDimensions" not in schema
@@ -58,3 +58,9 @@ def test_written_records_are_placed_without_a_shuffle(spark, scratch):
     rows = placed(read_csv_files(spark, scratch).withColumn("all", F.lit(True)), ["all"]).where("record_no > 0")
     assert "hashpartitioning" not in plan_text(rows)
     assert sorted((r.number, r.cells[0]) for r in rows.collect()) == [(i + 1, str(i)) for i in range(50)]
+
+
+def test_pages_are_chosen_without_a_shuffle(spark, small):
+    pages = tables.table(spark, small, tables.FEED_PAGES)
+    rows = feed_extract(spark, pages, tables.layouts(spark, small), SOLD_FEED, None, None).rows
+    assert rows.count() > 0 and "hashpartitioning" not in plan_text(rows)
