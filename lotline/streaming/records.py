@@ -4,8 +4,10 @@ Records are read as a stream in arrival order and counted per extract
 month with a stateful streaming aggregation.  No watermark is set: a record
 may arrive months after its dates and must still count, and the state is one
 small row per (dataset, month), so it never needs expiring.  Each batch
-writes the complete report; months that got late records in it are
-re-extracted from the records received so far.
+writes the complete report and names the months that got late records in it.
+These are re-extracted from the records received so far: after each batch
+while the stream runs on, or once for all batches when it has caught up, so
+that a month flagged in many batches is written only once.
 """
 
 from __future__ import annotations
@@ -44,7 +46,8 @@ def late_records_stream(records: DataFrame, out: StreamOutput, refresh: Refresh
     """Count rows and late rows per dataset and month as records arrive.
 
     ``refresh`` is called with the (dataset, period) pairs that got late
-    records in a batch, to re-extract them.
+    records in a batch, to re-extract them.  Without it they stay due for
+    ``refresh_flagged``.
     """
     per = dataset_months(records)
     late = F.col("received_at") >= next_month_instant_utc(F.col("d"))
@@ -69,6 +72,25 @@ def late_records_stream(records: DataFrame, out: StreamOutput, refresh: Refresh
     return w.start()
 
 
+def refresh_flagged(spark: SparkSession, out: StreamOutput, refresh: Refresh) -> None:
+    """Re-extract the months flagged since the last call, each once, now that the stream has caught up.
+
+    What was re-extracted is noted afterwards: if a call fails, its months are still due in the next one.
+    """
+    flagged = _read_batches(spark, out, "refreshed")
+    if flagged is None:
+        return
+    done = _read_batches(spark, out, "caught_up")
+    last = -1 if done is None else done.agg(F.max("batch_id")).first()[0]
+    due = flagged.where(F.col("batch_id") > last).groupBy("dataset", "period").agg(F.max("batch_id").alias("batch")).collect()
+    if due:
+        batch_id = max(r["batch"] for r in due)
+        months = sorted((r["dataset"], r["period"]) for r in due)
+        refresh(spark, months, batch_id)
+        spark.createDataFrame(months, "dataset string, period string").coalesce(1).write.mode("overwrite") \
+            .parquet(_batch_path(out, "caught_up", batch_id))
+
+
 def reextract_from(records_path: str, layouts, snapshots_dir: str) -> Refresh:
     """A refresh that re-extracts flagged months from the records received so far."""
     from lotline.plans.extract import EXTRACTS, extract
