@@ -345,3 +345,9 @@ def test_languages_beyond_the_kept_letters(spark):
     docs = spark.createDataFrame([(0, first, "a"), (1, second, "b"), (2, first[50:], None), (3, second[50:], None)], "doc_id long, text string, lang string")
     found = language.predict_language(docs, language.train_prototypes(docs))
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {0: "a", 1: "b", 2: "a", 3: "b"}
+
+
+def test_scores_of_many_words_share_their_memory():
+    network = likelihood.Network()
+    around = np.zeros((2000, len(likelihood.NEIGHBOURS)), np.int64)
+    assert np.shares_memory(network.predict(around)[1], network.predict(around[:50])[1])
