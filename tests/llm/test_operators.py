@@ -12,6 +12,7 @@ import pytest
 
 import corpus_pipeline
 from lotline.llm import credentials, language, licenses, likelihood
+from lotline.llm import near_duplicates as near
 from lotline.llm.contamination import contaminated_documents
 from lotline.llm.exact_duplicates import exact_duplicates
 from lotline.llm.license_texts import TEMPLATES
@@ -351,3 +352,10 @@ def test_scores_of_many_words_share_their_memory():
     network = likelihood.Network()
     around = np.zeros((2000, len(likelihood.NEIGHBOURS)), np.int64)
     assert np.shares_memory(network.predict(around)[1], network.predict(around[:50])[1])
+
+
+def test_long_texts_are_dealt_one_at_a_time(spark):
+    texts = spark.range(3, numPartitions=1).selectExpr("concat_ws(' ', sequence(id * 1000000, id * 1000000 + 500000)) text")
+    none = np.zeros(0, np.uint64)
+    blocks = near._deal(texts, 5, 1, none, none.astype(np.uint8))
+    assert [len(r["counts"]) // 4 for r in blocks.collect()] == [1, 1, 1]
