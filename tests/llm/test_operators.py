@@ -359,3 +359,17 @@ def test_long_texts_are_dealt_one_at_a_time(spark):
     none = np.zeros(0, np.uint64)
     blocks = near._deal(texts, 5, 1, none, none.astype(np.uint8))
     assert [len(r["counts"]) // 4 for r in blocks.collect()] == [1, 1, 1]
+
+
+def test_sketches_rule_out_sets_too_far_apart_and_never_a_link(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for apart in range(0, 80, 4):
+        both, a, b = np.split(rng.integers(1, 1 << 63, 160, dtype=np.uint64), [160 - apart, 160 - apart // 2])
+        one, other = np.append(both, a), np.append(both, b)
+        rows.append((apart, len(one), len(other), len(one), len(other), near.sketch(one), near.sketch(other)))
+    columns = "apart int, n_a int, n_b int, shared_a int, shared_b int, sketch_a array<long>, sketch_b array<long>"
+    kept = {r["apart"] for r in spark.createDataFrame(rows, columns).where(near._alike(80)).collect()}
+    # Of 160 - apart / 2 shingles each, 160 - apart are common.
+    linked = {apart for apart in range(0, 80, 4) if 100 * (160 - apart) >= 80 * 160}
+    assert linked <= kept and max(kept) < 50
