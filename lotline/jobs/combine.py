@@ -6,6 +6,8 @@ Each function takes a Spark session and the folder holding the landed tables
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from lotline.plans.combine import (
 from lotline.plans.feed_extract import FEEDS
 from lotline.plans.publish import publish_sales
 from lotline.plans.refresh import refresh_combined
-from lotline.session import run_folder, stored
+from lotline.session import at_once, run_folder, stored
 
 
 def _combine(spark: SparkSession, tables_dir: str, dataset: Dataset, out_dir: str | None) -> DataFrame:
@@ -117,13 +119,13 @@ def combine_after_refresh(spark: SparkSession, tables_dir: str, out_dir: str | N
     received, pages, records = (
         tables.table(spark, tables_dir, t) for t in (tables.PROPERTY_RECORDS, tables.FEED_PAGES, tables.SNAPSHOT_ROWS))
     late = late_report(received).where("needs_refresh").select("dataset", "period").collect()
-    out = None
-    for name, dataset in DATASETS.items():
+
+    def refreshed(name: str) -> DataFrame:
         periods = sorted(r["period"] for r in late if r["dataset"] == name)
-        found = refresh_combined(spark, pages, records, layouts, FEEDS[name], dataset, periods, f"{root}/{name}")
-        found = found.select("folder", F.lit(name).alias("dataset"), "refreshed", "rows_before", "rows_after", "changed")
-        out = found if out is None else out.unionByName(found)
-    return out
+        found = refresh_combined(spark, pages, records, layouts, FEEDS[name], DATASETS[name], periods, f"{root}/{name}")
+        return found.select("folder", F.lit(name).alias("dataset"), "refreshed", "rows_before", "rows_after", "changed")
+
+    return reduce(DataFrame.unionByName, at_once([partial(refreshed, name) for name in DATASETS]))
 
 
 def publish_sales_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from lotline.plans.combine import RESIDENTIAL, Dataset, aligned_pairs, combine,
 from lotline.plans.feed_extract import Feed, feed_extract, scoped_pages
 from lotline.plans.roundtrip import read_written
 from lotline.session import stored
-from lotline.sources.csv_records import decoded_path, folder_of, is_board_folder
+from lotline.sources.csv_records import decoded_path, file_name_of, folder_of, glob_regex, is_board_folder
 from lotline.sources.feed_pages import page_meta, slice_end, slice_start
 
 
@@ -87,10 +87,11 @@ def refresh_combined(
 
     # The new snapshots take the names of the files that they replace, each with the name of its part.
     named = F.concat("source", F.lit("/" + dataset.pattern.split("*")[0]), "period")
-    old = stored(parsed(records.where(is_board_folder(folder_of(F.col("file_path"))))), "old-records")
+    path = F.col("file_path")
+    own = is_board_folder(folder_of(path)) & file_name_of(path).rlike(glob_regex(dataset.pattern))
+    old = stored(parsed(records.where(own)), "old-records")
     new = old.join(ready.select(F.concat(named, F.lit(".csv")).alias("file_path")), "file_path", "left_anti")
     if not ready.isEmpty():
-        path = F.col("file_path")
         written = read_written(spark, snapshots).withColumns({
             "source": decoded_path(F.regexp_extract(path, "source=([^/]*)/", 1)),
             "period": F.regexp_extract(path, "period=([0-9]{6})", 1),
