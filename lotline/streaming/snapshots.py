@@ -3,11 +3,13 @@
 Snapshot files arrive whole (a file's records land together) as records
 ``(file_path, record_no, text)``.  Each micro-batch stacks its own files by
 header name, keeps the residential records and adds to running counts; the
-kept records and the file headers are stored per batch.  The combined rows
-are assembled at read time against every header seen so far, because a
-record's row set covers every name of its folder's files, including files
-that arrive later.  A replayed batch overwrites its own tables, so a restart
-from the checkpoint neither loses nor repeats a file.
+kept records and the file headers are stored per batch.  The other records are
+stored without their cells, so the counts come from what was written and no
+batch has to be held in memory.  The combined rows are assembled at read time
+against every header seen so far, because a record's row set covers every name
+of its folder's files, including files that arrive later.  A replayed batch
+overwrites its own tables, so a restart from the checkpoint neither loses nor
+repeats a file.
 """
 
 from __future__ import annotations
@@ -28,15 +30,14 @@ def combine_stream(records: DataFrame, dataset: Dataset, out: StreamOutput,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         stacked, _ = stack_by_name(batch, dataset, aligned=False)
-        keep = F.col("category") == F.lit(category)
-        marked = stacked.withColumn("kept", keep).persist()
-        try:
-            marked.where("kept").drop("kept", "category").write.mode("overwrite").parquet(_batch_path(out, "kept", batch_id))
-            marked.groupBy("folder").agg(
-                F.count(F.lit(1)).alias("rows_before"), F.count_if("kept").alias("rows_after")
-            ).write.mode("overwrite").parquet(_batch_path(out, "counts", batch_id))
-        finally:
-            marked.unpersist()
+        cells = F.when(F.col("category") == F.lit(category), F.col("cells"))
+        rows = stacked.select("folder", "file_path", "record_no", cells.alias("cells"))
+        path = _batch_path(out, "kept", batch_id)
+        rows.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.schema(rows.schema).parquet(path)
+        written.groupBy("folder").agg(
+            F.count(F.lit(1)).alias("rows_before"), F.count("cells").alias("rows_after")
+        ).write.mode("overwrite").parquet(_batch_path(out, "counts", batch_id))
         headers = select_files(file_headers(batch), dataset.pattern, "_filled",
                                is_board_folder(F.col("folder")))
         headers.select("file_path", "folder", "names").write.mode("overwrite") \
@@ -58,7 +59,7 @@ def combine_stream_result(spark: SparkSession, out: StreamOutput, layouts: Layou
     """The combined rows so far: folder, file_path, record_no, field, value."""
     headers = spark.read.parquet(out.table("headers")).drop("batch_id")
     names = folder_names(headers)
-    kept = spark.read.parquet(out.table("kept")).drop("batch_id")
+    kept = spark.read.parquet(out.table("kept")).drop("batch_id").where(F.col("cells").isNotNull())
     types = layouts.types(dataset.layout)
     return (
         kept.join(names, "folder")
